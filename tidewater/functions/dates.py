@@ -7,12 +7,27 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import ColumnLike, col
 
-YMD = "yyyyMMdd"
+def _ymd_parts(value: Column) -> tuple[Column, Column]:
+    """(date, validity) of an integer ``yyyyMMdd`` value.
+
+    Valid means exactly eight digits forming a calendar date; the month length, leap years
+    included, is computed with integer arithmetic, so ``make_date`` only ever sees a real date.
+    Keeping the expression small matters: several dates parsed in one projection must stay
+    below the JVM's size limit for compiling a generated method.
+    """
+    v = value.cast("int")
+    year = F.call_function("div", v, F.lit(10000))
+    month = F.call_function("div", v, F.lit(100)) % 100
+    day = v % 100
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    valid = v.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1) & (day <= month_days)
+    return F.make_date(year.cast("int"), month.cast("int"), day), valid
 
 
-def _parse_ymd(text: Column) -> Column:
-    """A real date for exactly eight digits that form a calendar date, else NULL."""
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, YMD))
+def _parse_ymd(value: Column) -> Column:
+    candidate, valid = _ymd_parts(value)
+    return F.when(valid, candidate)
 
 
 def int_date(c: ColumnLike, on_error: str = "raise", min_length: int | None = None) -> Column:
@@ -25,21 +40,26 @@ def int_date(c: ColumnLike, on_error: str = "raise", min_length: int | None = No
     if on_error not in ("raise", "null"):
         raise ValueError("on_error must be 'raise' or 'null'")
     raw = col(c)
-    text = raw.cast("string")
-    parsed = _parse_ymd(text)
-    result = parsed
-    if on_error == "raise":
-        result = F.when(parsed.isNotNull(), parsed).otherwise(
-            F.raise_error(F.concat(F.lit("invalid yyyyMMdd date: "), text)).cast("date"))
-    result = F.when(raw.isNull(), F.lit(None).cast("date")).otherwise(result)
+    candidate, valid = _ymd_parts(raw)
+    expr = F.when(raw.isNull(), F.lit(None).cast("date"))
     if min_length is not None:
-        result = F.when(F.length(text) < min_length, F.lit(None).cast("date")).otherwise(result)
-    return result
+        expr = expr.when(decimal_length(raw) < min_length, F.lit(None).cast("date"))
+    expr = expr.when(valid, candidate)
+    if on_error == "raise":
+        return expr.otherwise(F.raise_error(F.concat(F.lit("invalid yyyyMMdd date: "), raw.cast("string"))).cast("date"))
+    return expr
+
+
+def decimal_length(c: ColumnLike) -> Column:
+    """Characters in the decimal text of an integer, minus sign included."""
+    v = col(c).cast("long")
+    digits = F.when(v == 0, 1).otherwise(F.floor(F.log10(F.abs(v).cast("double"))) + 1)
+    return (digits + F.when(v < 0, 1).otherwise(0)).cast("int")
 
 
 def real_ymd_date(c: ColumnLike) -> Column:
     """The date of an integer ``yyyyMMdd`` value, NULL when it is NULL or not a real date."""
-    return _parse_ymd(col(c).cast("string"))
+    return _parse_ymd(col(c))
 
 
 def null_after(c: ColumnLike, as_of_date: str) -> Column:

@@ -441,6 +441,90 @@ FROM fb_rows""")
 SILVER_SALES_LENIENT_SQL = SILVER_SALES_SQL
 
 
+_SALES_FIELDS = ("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales",
+                 "sls_quantity", "sls_price")
+_FIELD_TYPES = ("VARCHAR", "VARCHAR", "BIGINT", "INTEGER", "INTEGER", "INTEGER", "INTEGER", "INTEGER", "INTEGER")
+
+
+def _landing_field(i: int) -> str:
+    part = f"parts[{i + 1}]"
+    if _FIELD_TYPES[i] == "VARCHAR":
+        return f"CASE WHEN {part} = '' THEN NULL ELSE {part} END AS {_SALES_FIELDS[i]}"
+    return (f"CASE WHEN {part} = '' THEN NULL WHEN regexp_full_match({part}, '-?[0-9]+') "
+            f"THEN TRY_CAST({part} AS {_FIELD_TYPES[i]}) END AS {_SALES_FIELDS[i]}")
+
+
+def _landing_ok(i: int) -> str:
+    part = f"parts[{i + 1}]"
+    return (f"({part} = '' OR (regexp_full_match({part}, '-?[0-9]+') "
+            f"AND TRY_CAST({part} AS {_FIELD_TYPES[i]}) IS NOT NULL))")
+
+
+LANDING_CTE = f"""parsed AS (
+  SELECT l.file_name, l.arrived_at, l.line_no, l.line, string_split(regexp_replace(l.line, '\\r$', ''), ',') AS parts
+  FROM sales_landing l
+  JOIN (SELECT file_name, min(arrived_at) AS first_at FROM sales_landing GROUP BY file_name) f
+    ON f.file_name = l.file_name AND f.first_at = l.arrived_at
+  WHERE NOT (l.line_no = 1 OR regexp_replace(l.line, '\\r$', '') = '{",".join(_SALES_FIELDS)}'
+             OR trim(regexp_replace(l.line, '\\r$', '')) = '')),
+checked AS (
+  SELECT *, CASE WHEN len(parts) != 9 THEN 'field_count'
+    WHEN NOT ({" AND ".join(_landing_ok(i) for i in range(2, 9))}) THEN 'bad_number' END AS reason
+  FROM parsed),
+accepted AS (
+  SELECT file_name, arrived_at, line_no, {", ".join(_landing_field(i) for i in range(9))}
+  FROM checked WHERE reason IS NULL)"""
+
+LANDING_INGEST_SQL = f"WITH {LANDING_CTE}\nSELECT * FROM accepted"
+
+LANDING_QUARANTINE_SQL = f"""WITH {LANDING_CTE}
+SELECT file_name, arrived_at, line_no, line, reason FROM checked WHERE reason IS NOT NULL"""
+
+_FIELDS = ", ".join(_SALES_FIELDS)
+SALES_UPSERT_SQL = f"""WITH {LANDING_CTE},
+winners AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_fold('sls_ord_num')}, {_fold('sls_prd_key')}
+      ORDER BY arrived_at DESC, line_no DESC, file_name DESC) AS rn
+    FROM accepted WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL) t WHERE rn = 1)
+SELECT {_FIELDS} FROM crm_sales_details t
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE {_fold('w.sls_ord_num')} = {_fold('t.sls_ord_num')}
+  AND {_fold('w.sls_prd_key')} = {_fold('t.sls_prd_key')})
+UNION ALL SELECT {_FIELDS} FROM winners
+UNION ALL SELECT {_FIELDS} FROM accepted WHERE sls_ord_num IS NULL OR sls_prd_key IS NULL"""
+
+
+CUSTOMER_HISTORY_CTE = """history AS (
+  SELECT cst_id, CAST(row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date) AS INTEGER) AS version, cst_key,
+    trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
+    CASE upper(rtrim(cst_material_status)) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
+      AS cst_material_status,
+    CASE upper(rtrim(cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr,
+    cst_create_date AS valid_from,
+    lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) - 1 AS valid_to,
+    lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) IS NULL AS is_current
+  FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date ORDER BY cst_key ASC NULLS FIRST,
+          cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST, cst_material_status ASC NULLS FIRST,
+          cst_gndr ASC NULLS FIRST) AS rn
+        FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) t
+  WHERE rn = 1)"""
+
+CUSTOMER_HISTORY_SCD2_SQL = f"WITH {CUSTOMER_HISTORY_CTE}\nSELECT * FROM history"
+
+CUSTOMER_SNAPSHOT_AS_OF_SQL = f"""WITH {CUSTOMER_HISTORY_CTE}
+SELECT cst_id, version, cst_key, cst_firstname, cst_lastname, cst_material_status, cst_gndr, valid_from FROM history
+WHERE valid_from <= DATE '2023-06-30' AND (valid_to IS NULL OR DATE '2023-06-30' <= valid_to)"""
+
+_CHANGE_PARTS = "\nUNION ALL ".join(
+    f"SELECT cst_id, valid_from AS changed_on, '{c}' AS column_name, prev_{c} AS old_value, {c} AS new_value "
+    f"FROM prev WHERE version > 1 AND {c} IS DISTINCT FROM prev_{c}"
+    for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"))
+
+CUSTOMER_CHANGE_LOG_SQL = f"""WITH {CUSTOMER_HISTORY_CTE},
+prev AS (SELECT *, {", ".join(f"lag({c}) OVER (PARTITION BY cst_id ORDER BY version) AS prev_{c}"
+                              for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"))}
+  FROM history)
+{_CHANGE_PARTS}"""
+
 def reference_sql() -> dict[str, str]:
     """Reference statements keyed by query name."""
     return {
@@ -491,4 +575,10 @@ def reference_sql() -> dict[str, str]:
         "unmatched_customers": UNMATCHED_CUSTOMERS_SQL,
         "date_order_violations": DATE_ORDER_VIOLATIONS_SQL,
         "orphan_sales": ORPHAN_SALES_SQL,
+        "landing_ingest": LANDING_INGEST_SQL,
+        "landing_quarantine": LANDING_QUARANTINE_SQL,
+        "sales_upsert": SALES_UPSERT_SQL,
+        "customer_history_scd2": CUSTOMER_HISTORY_SCD2_SQL,
+        "customer_snapshot_as_of": CUSTOMER_SNAPSHOT_AS_OF_SQL,
+        "customer_change_log": CUSTOMER_CHANGE_LOG_SQL,
     }

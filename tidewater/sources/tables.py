@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.schemas import LANDING_SCHEMA, RAW_SCHEMAS
 
 
+# Tables large enough that a scan with fewer splits than task slots is spread out before the work.
+LARGE_TABLES = ("crm_sales_details", "sales_landing")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` and cast it to the declared schema of that table.
+    """Read ``<folder>/<name>.parquet`` with the declared schema of that table.
 
-    The cast is a no-op for files written with the declared types and protects the jobs from an
-    extract that stores, say, ids as 32-bit integers. Only declared columns are kept, so Parquet
-    column pruning still applies to whatever a job selects later.
+    The schema is given to the reader, so no file footer is opened to infer it, and Parquet column
+    pruning and filter pushdown still apply to whatever a job selects later. A large table whose
+    files yield fewer splits than the session has task slots (a single row group, say) is
+    spread round-robin over the slots; with many files, as on a cluster, nothing changes.
     """
     schema = RAW_SCHEMAS.get(name) or (LANDING_SCHEMA if name == "sales_landing" else None)
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+    if name in LARGE_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
