@@ -525,6 +525,13 @@ prev AS (SELECT *, {", ".join(f"lag({c}) OVER (PARTITION BY cst_id ORDER BY vers
   FROM history)
 {_CHANGE_PARTS}"""
 
+_SILVER_CTE_OF = {"crm_cust_info": "silver_customers", "crm_prd_info": "silver_products",
+                  "crm_sales_details": "silver_sales", "erp_cust_az12": "silver_demographics",
+                  "erp_loc_a101": "silver_locations", "erp_px_cat_g1v2": "silver_categories"}
+
+SILVER_LOAD_SQL = _query(list(_SILVER_CTE_OF.values()), "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {c}" for t, c in _SILVER_CTE_OF.items()))
+
 def reference_sql() -> dict[str, str]:
     """Reference statements keyed by query name."""
     return {
@@ -581,4 +588,5 @@ def reference_sql() -> dict[str, str]:
         "customer_history_scd2": CUSTOMER_HISTORY_SCD2_SQL,
         "customer_snapshot_as_of": CUSTOMER_SNAPSHOT_AS_OF_SQL,
         "customer_change_log": CUSTOMER_CHANGE_LOG_SQL,
+        "silver_load": SILVER_LOAD_SQL,
     }
