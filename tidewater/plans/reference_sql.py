@@ -532,6 +532,29 @@ _SILVER_CTE_OF = {"crm_cust_info": "silver_customers", "crm_prd_info": "silver_p
 SILVER_LOAD_SQL = _query(list(_SILVER_CTE_OF.values()), "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {c}" for t, c in _SILVER_CTE_OF.items()))
 
+ITEMSETS_CTE = f"""baskets AS (
+  SELECT DISTINCT sls_ord_num AS o, {_fold('sls_prd_key')} AS p FROM silver_sales
+  WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+total AS (SELECT count(DISTINCT sls_ord_num) AS t FROM silver_sales WHERE sls_ord_num IS NOT NULL),
+sets AS (
+  SELECT [p] AS items, count(*) AS orders FROM baskets GROUP BY p
+  UNION ALL SELECT [a.p, b.p], count(*) FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p GROUP BY a.p, b.p
+  UNION ALL SELECT [a.p, b.p, c.p], count(*) FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p
+    JOIN baskets c ON c.o = a.o AND b.p < c.p GROUP BY a.p, b.p, c.p),
+frequent AS (
+  SELECT items, CAST(len(items) AS INTEGER) AS size, orders, orders / t AS support FROM sets, total
+  WHERE orders >= 0.001 * t)"""
+
+FREQUENT_ITEMSETS_SQL = _query(["silver_sales"], f", {ITEMSETS_CTE}\nSELECT * FROM frequent")
+
+ASSOCIATION_RULES_SQL = _query(["silver_sales"], f""", {ITEMSETS_CTE},
+split AS (SELECT f.items, f.orders, y.consequent, list_sort(list_filter(f.items, lambda x: x != y.consequent)) AS antecedent
+          FROM frequent f, unnest(f.items) AS y(consequent) WHERE f.size >= 2)
+SELECT s.antecedent, s.consequent, s.orders / t AS support, s.orders / x.orders AS confidence,
+  (s.orders / x.orders) / (one.orders / t) AS lift
+FROM split s JOIN frequent x ON x.items = s.antecedent JOIN frequent one ON one.items = [s.consequent], total
+WHERE s.orders / x.orders >= 0.05""")
+
 def reference_sql() -> dict[str, str]:
     """Reference statements keyed by query name."""
     return {
@@ -589,4 +612,6 @@ def reference_sql() -> dict[str, str]:
         "customer_snapshot_as_of": CUSTOMER_SNAPSHOT_AS_OF_SQL,
         "customer_change_log": CUSTOMER_CHANGE_LOG_SQL,
         "silver_load": SILVER_LOAD_SQL,
+        "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
+        "association_rules": ASSOCIATION_RULES_SQL,
     }
