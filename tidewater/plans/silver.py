@@ -62,12 +62,13 @@ def clean_products(raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return stamp_load_time(out, as_of)
 
 
-def clean_sales(raw: DataFrame, as_of: _dt.datetime, on_error: str = "raise") -> DataFrame:
+def clean_sales(raw: DataFrame, as_of: _dt.datetime, on_error: str = "raise", extra: tuple[str, ...] = ()) -> DataFrame:
     """Every sales line, none dropped: integer dates parsed, amount and price repaired from the
     raw columns in a single projection.
 
     Order dates shorter than eight characters become NULL; any other value that is not a real
-    ``yyyyMMdd`` date fails the job, or becomes NULL with ``on_error="null"``.
+    ``yyyyMMdd`` date fails the job, or becomes NULL with ``on_error="null"``. Columns named in
+    ``extra`` (a line identity, say) are carried through unchanged.
     """
     out = raw.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
@@ -76,7 +77,8 @@ def clean_sales(raw: DataFrame, as_of: _dt.datetime, on_error: str = "raise") ->
         int_date("sls_due_dt", on_error=on_error).alias("sls_due_dt"),
         reconcile_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
-        derive_price("sls_price", "sls_sales", "sls_quantity").alias("sls_price"))
+        derive_price("sls_price", "sls_sales", "sls_quantity").alias("sls_price"),
+        *extra)
     return stamp_load_time(out, as_of)
 
 
