@@ -481,16 +481,19 @@ LANDING_QUARANTINE_SQL = f"""WITH {LANDING_CTE}
 SELECT file_name, arrived_at, line_no, line, reason FROM checked WHERE reason IS NOT NULL"""
 
 _FIELDS = ", ".join(_SALES_FIELDS)
-SALES_UPSERT_SQL = f"""WITH {LANDING_CTE},
+MERGED_SALES_CTE = f"""{LANDING_CTE},
 winners AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_fold('sls_ord_num')}, {_fold('sls_prd_key')}
       ORDER BY arrived_at DESC, line_no DESC, file_name DESC) AS rn
-    FROM accepted WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL) t WHERE rn = 1)
-SELECT {_FIELDS} FROM crm_sales_details t
-WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE {_fold('w.sls_ord_num')} = {_fold('t.sls_ord_num')}
-  AND {_fold('w.sls_prd_key')} = {_fold('t.sls_prd_key')})
-UNION ALL SELECT {_FIELDS} FROM winners
-UNION ALL SELECT {_FIELDS} FROM accepted WHERE sls_ord_num IS NULL OR sls_prd_key IS NULL"""
+    FROM accepted WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL) t WHERE rn = 1),
+merged AS (
+  SELECT {_FIELDS} FROM crm_sales_details t
+  WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE {_fold('w.sls_ord_num')} = {_fold('t.sls_ord_num')}
+    AND {_fold('w.sls_prd_key')} = {_fold('t.sls_prd_key')})
+  UNION ALL SELECT {_FIELDS} FROM winners
+  UNION ALL SELECT {_FIELDS} FROM accepted WHERE sls_ord_num IS NULL OR sls_prd_key IS NULL)"""
+
+SALES_UPSERT_SQL = f"WITH {MERGED_SALES_CTE}\nSELECT * FROM merged"
 
 
 CUSTOMER_HISTORY_CTE = """history AS (
