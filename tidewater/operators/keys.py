@@ -2,9 +2,9 @@
 
 ``row_number()`` over a window with no partition sends every row to one task. Here the rows are
 range-partitioned on the sort key, numbered inside each partition, and offset by the sizes of the
-partitions before them. The tagged rows are checkpointed to the session's reliable checkpoint
-folder first: range bounds are sampled, so the numbering and the partition sizes must come from
-one materialised copy. Only one row per partition (the offsets) is broadcast, a size bounded by
+partitions before them. The tagged rows are first written as Parquet under the session's reliable
+checkpoint folder: range bounds are sampled, so the numbering and the partition sizes must come
+from one materialised copy, and the written copy also cuts the lineage. Only one row per partition (the offsets) is broadcast, a size bounded by
 the partition count, not by the data.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.config import checkpoint_dir
+from tidewater.config import checkpoint_dir, scratch_path
 from tidewater.functions.text import ColumnLike, col
 
 _PID, _MID, _LOCAL = "__part_id", "__mono_id", "__local_ix"
@@ -47,7 +47,9 @@ def dense_keys(df: DataFrame, order_by: Sequence[ColumnLike], name: str, partiti
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
     tagged = tagged.withColumn(_LOCAL, F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)).drop(_MID)
-    tagged = tagged.checkpoint(eager=True)
+    path = scratch_path(spark, "dense-keys")
+    tagged.write.parquet(path)
+    tagged = spark.read.parquet(path)
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
