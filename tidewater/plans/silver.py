@@ -23,8 +23,9 @@ from tidewater.sources.tables import read_table
 
 
 def stamp_load_time(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Add ``dwh_create_date``, the run timestamp, to every row."""
-    return df.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz"))
+    """Add ``dwh_create_date``, the run timestamp, to every row (a wall-clock value, the same in
+    every session time zone)."""
+    return df.withColumn("dwh_create_date", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def clean_customers(raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
