@@ -21,12 +21,6 @@ from tidewater.functions.text import ColumnLike, col
 _PID, _MID, _LOCAL = "__part_id", "__mono_id", "__local_ix"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def sort_spec(c: ColumnLike) -> Column:
     """Ascending with NULLs first unless the caller passed an explicit sort Column."""
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -42,7 +36,10 @@ def dense_keys(df: DataFrame, order_by: Sequence[ColumnLike], name: str, partiti
     spark = df.sparkSession
     checkpoint_dir(spark)
     specs = [sort_spec(c) for c in order_by]
-    tagged = (df.repartitionByRange(_partitions(df, partitions), *specs)
+    # Without an explicit count AQE may coalesce neighbouring ranges; coalescing keeps range order,
+    # so partition ids still follow the sort order.
+    ranged = (df.repartitionByRange(partitions, *specs) if partitions else df.repartitionByRange(*specs))
+    tagged = (ranged
               .sortWithinPartitions(*specs)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
