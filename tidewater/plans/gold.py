@@ -13,15 +13,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.config import resolve_as_of
-from tidewater.functions import fold, prefer_source
+from tidewater.functions import prefer_source
 from tidewater.operators.history import current_rows
-from tidewater.operators.joins import checked_broadcast
-from tidewater.operators.keys import dense_keys
+from tidewater.operators.relational import (enrich_entity, lookup_reference, resolve_dimension_keys, select_rename,
+                                            surrogate_key)
 from tidewater.plans.silver import clean_all, clean_sales
-from tidewater.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
+from tidewater.schemas import DIM_CUSTOMERS_COLUMNS
 from tidewater.sources.tables import read_raw_tables
 
 
@@ -36,21 +35,13 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     default, so an ``n/a`` CRM gender wins). Both joins shuffle on the folded key: every side
     grows with the customer count, so none is broadcast.
     """
-    c = customers.select("cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr",
-                         fold("cst_key").alias("__ck"))
-    d = demographics.select(fold("cid").alias("__dk"), "bdate", "gen")
-    loc = locations.select(fold("cid").alias("__lk"), "cntry")
-    joined = c.join(d, c["__ck"] == d["__dk"], "left").join(loc, c["__ck"] == loc["__lk"], "left")
-    rows = joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cst_material_status").alias("marital_status"),
-        prefer_source("cst_gndr", "gen", missing=gender_missing).alias("gender"),
-        F.col("bdate").alias("birthdate"),
-        F.col("cntry").alias("country"))
-    return rows
+    enriched = enrich_entity(customers, "cst_key", [(demographics, "cid", ["bdate", "gen"]),
+                                                    (locations, "cid", ["cntry"])])
+    return select_rename(enriched, {
+        "customer_id": "cst_id", "customer_number": "cst_key", "first_name": "cst_firstname",
+        "last_name": "cst_lastname", "marital_status": "cst_material_status",
+        "gender": prefer_source("cst_gndr", "gen", missing=gender_missing), "birthdate": "bdate",
+        "country": "cntry"})
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
@@ -58,39 +49,27 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     """Customer dimension: ``customer_rows`` numbered 1..N by customer id, then every other
     column (ascending, NULLs first)."""
     rows = customer_rows(customers, demographics, locations, gender_missing)
-    keyed = dense_keys(rows, list(DIM_CUSTOMERS_COLUMNS[1:]), "customer_key")
-    return keyed.select(*DIM_CUSTOMERS_COLUMNS)
+    return surrogate_key(rows, list(DIM_CUSTOMERS_COLUMNS[1:]), "customer_key")
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current-product dimension rows without the surrogate key: open versions with category
     attributes (NULL when the category id is not listed).
 
-    The category list is broadcast after a row-count check; the current-version filter runs
-    before any numbering.
+    The current-version filter runs first; the category list is broadcast after a row-count
+    check.
     """
-    cur = current_rows(products, "prd_end_dt").withColumn("__ck", fold("cat_id"))
-    cats = checked_broadcast(categories.select(fold("id").alias("__ik"), "cat", "subcat", "maintenance"))
-    joined = cur.join(cats, cur["__ck"] == cats["__ik"], "left")
-    rows = joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        "maintenance",
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
-    return rows
+    joined = lookup_reference(current_rows(products, "prd_end_dt"), categories, "cat_id", "id",
+                              ["cat", "subcat", "maintenance"])
+    return select_rename(joined, {
+        "product_id": "prd_id", "product_number": "prd_key", "product_name": "prd_nm", "category_id": "cat_id",
+        "category": "cat", "subcategory": "subcat", "maintenance": "maintenance", "cost": "prd_cost",
+        "product_line": "prd_line", "start_date": "prd_start_dt"})
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current-product dimension: ``product_rows`` numbered by start date then product id."""
-    rows = product_rows(products, categories)
-    keyed = dense_keys(rows, ["start_date", "product_id"], "product_key")
-    return keyed.select(*DIM_PRODUCTS_COLUMNS)
+    return surrogate_key(product_rows(products, categories), ["start_date", "product_id"], "product_key")
 
 
 def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
@@ -102,21 +81,13 @@ def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     is under the limit; otherwise the joins shuffle and AQE splits skewed keys (one product number
     can sit on a tenth of all lines).
     """
-    cust = checked_broadcast(customers_dim.select(F.col("customer_id").alias("__cid"), "customer_key"))
-    prod = checked_broadcast(products_dim.select(fold("product_number").alias("__pk"), "product_id"))
-    s = sales.withColumn("__sk", fold("sls_prd_key"))
-    joined = (s.join(cust, s["sls_cust_id"] == cust["__cid"], "left")
-              .join(prod, s["__sk"] == prod["__pk"], "left"))
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_id", "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-        *extra)
+    joined = resolve_dimension_keys(sales, [
+        (customers_dim, "sls_cust_id", "customer_id", ["customer_key"], False),
+        (products_dim, "sls_prd_key", "product_number", ["product_id"], True)])
+    return select_rename(joined, {
+        "order_number": "sls_ord_num", "product_id": "product_id", "customer_key": "customer_key",
+        "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt", "due_date": "sls_due_dt",
+        "sales_amount": "sls_sales", "quantity": "sls_quantity", "price": "sls_price", **{c: c for c in extra}})
 
 
 @dataclass

@@ -19,6 +19,7 @@ from tidewater.functions import (COUNTRY_SYNONYMS, GENDER_CODES, MARITAL_CODES,
                                  merge_synonyms, null_after, reconcile_amount, split_category_key, strip_char,
                                  strip_prefix, trim_spaces)
 from tidewater.operators.history import close_validity, latest_per_key
+from tidewater.operators.relational import drop_null_keys
 from tidewater.sources.tables import read_table
 
 
@@ -31,7 +32,7 @@ def stamp_load_time(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
 def clean_customers(raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """One row per customer id: the newest record (NULL dates lose; ties go to the smallest
     remaining columns, NULLs first), names trimmed, marital status and gender spelled out."""
-    keyed = raw.filter(F.col("cst_id").isNotNull())
+    keyed = drop_null_keys(raw, ["cst_id"])
     latest = latest_per_key(keyed, ["cst_id"], "cst_create_date",
                             tiebreak=["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"])
     out = latest.select(
