@@ -8,6 +8,10 @@ the expressions it needs followed by its final SELECT.
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
+from tidewater.schemas import RAW_SCHEMAS
+
 AS_OF_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
 
 
@@ -558,6 +562,23 @@ SELECT s.antecedent, s.consequent, s.orders / t AS support, s.orders / x.orders
 FROM split s JOIN frequent x ON x.items = s.antecedent JOIN frequent one ON one.items = [s.consequent], total
 WHERE s.orders / x.orders >= 0.05""")
 
+
+def _profile_part(table: str, column: str, text: bool) -> str:
+    blanks = f"count(*) FILTER (WHERE trim({column}) = '')" if text else "0"
+    padded = f"count(*) FILTER (WHERE {column} LIKE ' %' OR {column} LIKE '% ')" if text else "0"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({column}) AS nulls, CAST({blanks} AS BIGINT) AS blanks, "
+            f"CAST({padded} AS BIGINT) AS padded, count(DISTINCT {column}) AS distinct_values FROM {table}")
+
+
+def _column_profile_sql() -> str:
+    return "\nUNION ALL ".join(_profile_part(t, f.name, isinstance(f.dataType, T.StringType))
+                               for t, schema in RAW_SCHEMAS.items() for f in schema.fields)
+
+
+# Nulls, blanks, padding and exact distinct values of every raw column.
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
 def reference_sql() -> dict[str, str]:
     """Reference statements keyed by query name."""
     return {
@@ -617,4 +638,5 @@ def reference_sql() -> dict[str, str]:
         "silver_load": SILVER_LOAD_SQL,
         "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
         "association_rules": ASSOCIATION_RULES_SQL,
+        "column_profile": COLUMN_PROFILE_SQL,
     }
