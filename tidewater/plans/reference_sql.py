@@ -579,6 +579,13 @@ def _column_profile_sql() -> str:
 # Nulls, blanks, padding and exact distinct values of every raw column.
 COLUMN_PROFILE_SQL = _column_profile_sql()
 
+PRODUCT_COST_HISTORY_SQL = _query(["silver_products"], f"""
+SELECT s.prd_id, s.prd_key, s.cat_id, v.version, s.prd_start_dt, s.prd_end_dt, s.prd_cost AS cost, v.prev_cost,
+  s.prd_cost - v.prev_cost AS cost_change
+FROM silver_products s JOIN (
+  SELECT prd_id, CAST(row_number() OVER w AS INTEGER) AS version, lag(coalesce(prd_cost, 0)) OVER w AS prev_cost
+  FROM crm_prd_info WINDOW w AS (PARTITION BY {_fold('prd_key')} ORDER BY prd_start_dt, prd_id)) v USING (prd_id)""")
+
 def reference_sql() -> dict[str, str]:
     """Reference statements keyed by query name."""
     return {
@@ -639,4 +646,5 @@ def reference_sql() -> dict[str, str]:
         "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
         "association_rules": ASSOCIATION_RULES_SQL,
         "column_profile": COLUMN_PROFILE_SQL,
+        "product_cost_history": PRODUCT_COST_HISTORY_SQL,
     }

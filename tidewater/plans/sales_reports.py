@@ -17,7 +17,7 @@ from tidewater.functions import fold, month_start, whole_years_between
 from tidewater.operators.joins import checked_broadcast
 from tidewater.operators.keys import dense_keys, running_total
 from tidewater.plans.gold import Star, build_star, product_rows
-from tidewater.plans.silver import clean_all, clean_sales
+from tidewater.plans.silver import clean_all, clean_products, clean_sales
 from tidewater.sources.tables import read_raw_tables, read_table
 
 
@@ -446,3 +446,25 @@ def point_in_time_fact(sales: DataFrame, products: DataFrame) -> DataFrame:
 def run_point_in_time_fact(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     s = clean_all(read_raw_tables(spark, source_dir), resolve_as_of(spark, as_of))
     return point_in_time_fact(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def product_cost_history(raw_products: DataFrame, as_of) -> DataFrame:
+    """Cost per product version with the previous version's cost and the change.
+
+    Versions of a product share the full raw key (folded) and are ordered by raw start time then
+    id, as in the cleaned product table; the window is partitioned by that key, so a partition
+    holds one product's few versions.
+    """
+    w = Window.partitionBy(fold("prd_key")).orderBy("prd_start_dt", "prd_id")
+    cost = F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
+    versions = raw_products.select(F.col("prd_id").alias("__id"), F.row_number().over(w).cast("int").alias("version"),
+                                   F.lag(cost).over(w).alias("prev_cost"))
+    cleaned = clean_products(raw_products, as_of)
+    joined = cleaned.join(versions, cleaned["prd_id"] == versions["__id"])
+    return joined.select("prd_id", "prd_key", "cat_id", "version", "prd_start_dt", "prd_end_dt",
+                         F.col("prd_cost").alias("cost"), "prev_cost",
+                         (F.col("prd_cost") - F.col("prev_cost")).cast("int").alias("cost_change"))
+
+
+def run_product_cost_history(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return product_cost_history(read_table(spark, source_dir, "crm_prd_info"), resolve_as_of(spark, as_of))
