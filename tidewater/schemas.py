@@ -1,6 +1,6 @@
 """Declared schemas of the raw, cleaned and star-schema tables.
 
-Raw (bronze) schemas are the extract contracts: CSV files bind to them by position. Cleaned
+Raw (bronze) schemas are the extract layouts: CSV files bind to them by position. Cleaned
 (silver) tables gain ``dwh_create_date``; the product table gains ``cat_id`` and real dates.
 """
 
