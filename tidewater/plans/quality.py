@@ -17,6 +17,7 @@ from tidewater.config import resolve_as_of
 from tidewater.functions import (COUNTRY_SYNONYMS, derive_price, fold, int_date, merge_synonyms, reconcile_amount,
                                  strip_prefix)
 from tidewater.operators.history import close_validity
+from tidewater.operators.joins import checked_broadcast
 from tidewater.plans.gold import product_rows
 from tidewater.plans.silver import clean_all, clean_sales
 from tidewater.schemas import RAW_SCHEMAS
@@ -253,8 +254,10 @@ def run_date_order_violations(spark: SparkSession, source_dir: str, as_of=None)
 
 def orphan_sales(sales: DataFrame, customers: DataFrame, current_products: DataFrame) -> DataFrame:
     """Sales lines whose customer or current product is unknown (NULL never matches)."""
-    known_c = customers.select(F.col("cst_id").alias("__cid")).distinct()
-    known_p = current_products.select(fold("product_number").alias("__pk")).distinct()
+    # Key sets are one row per customer or product; broadcast after a size check so a hot
+    # customer or product on the sales side is never gathered into one join task.
+    known_c = checked_broadcast(customers.select(F.col("cst_id").alias("__cid")).distinct())
+    known_p = checked_broadcast(current_products.select(fold("product_number").alias("__pk")).distinct())
     s = sales.withColumn("__sk", fold("sls_prd_key"))
     joined = s.join(known_c, s["sls_cust_id"] == known_c["__cid"], "left").join(
         known_p, s["__sk"] == known_p["__pk"], "left")

@@ -305,7 +305,9 @@ def run_basket_size_distribution(spark: SparkSession, source_dir: str, as_of=Non
 
 def new_vs_returning_customers(fact: DataFrame) -> DataFrame:
     lines = _customer_orders(fact).withColumn("order_month", month_start("order_date"))
-    first = _first_month(fact)
+    # One row per customer: broadcast (size-checked) so a customer with a large share of all
+    # lines is never gathered into one join task.
+    first = checked_broadcast(_first_month(fact))
     tagged = lines.join(first, "customer_key").withColumn("__new", F.col("order_month") == F.col("cohort_month"))
     return tagged.groupBy("order_month").agg(
         F.countDistinct(F.when(F.col("__new"), F.col("customer_key"))).alias("new_customers"),
@@ -358,8 +360,10 @@ def customer_order_gaps(sales: DataFrame, customers: DataFrame) -> DataFrame:
     at most one row per calendar day in its window partition.
     """
     known = customers.select(F.col("cst_id").alias("sls_cust_id"))
-    days = (sales.filter(F.col("sls_order_dt").isNotNull()).join(known, "sls_cust_id", "left_semi")
-            .select("sls_cust_id", "sls_order_dt").distinct())
+    # Distinct (customer, day) pairs first: the busiest account shrinks to one row per day before
+    # the semi-join with the customer list.
+    days = (sales.filter(F.col("sls_order_dt").isNotNull()).select("sls_cust_id", "sls_order_dt").distinct()
+            .join(known, "sls_cust_id", "left_semi"))
     w = Window.partitionBy("sls_cust_id").orderBy("sls_order_dt")
     gaps = days.withColumn("__gap", F.datediff("sls_order_dt", F.lag("sls_order_dt").over(w))).filter(
         F.col("__gap").isNotNull())
