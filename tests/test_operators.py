@@ -8,10 +8,15 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import data_root
+from tidewater.config import resolve_as_of
+from tidewater.functions import fold
 from tidewater.operators.graph import connected_components
 from tidewater.operators.history import close_validity, latest_per_key
 from tidewater.operators.keys import dense_keys, running_total
 from tidewater.plans.customer_history import assign_stable_keys
+from tidewater.plans.silver import clean_products
+from tidewater.sources.tables import read_table
 
 
 def test_latest_per_key_nulls_lose(spark):
@@ -81,3 +86,12 @@ def test_stable_keys_never_change(spark):
     current = spark.createDataFrame([(5,), (20,), (30,), (40,), (40,)], "customer_id long")
     got = {r.customer_id: (r.customer_key, r.is_new) for r in assign_stable_keys(current, key_map).collect()}
     assert got == {20: (2, False), 30: (3, False), 5: (4, True), 40: (5, True)}
+
+
+def test_each_product_key_has_one_open_version(spark):
+    raw = read_table(spark, str(data_root() / "odd"), "crm_prd_info")
+    cleaned = clean_products(raw, resolve_as_of(spark))
+    joined = cleaned.join(raw.select("prd_id", fold("prd_key").alias("k")), "prd_id")
+    open_per_key = joined.groupBy("k").agg(F.count(F.when(F.col("prd_end_dt").isNull(), 1)).alias("open"))
+    assert {r.open for r in open_per_key.collect()} == {1}
+    assert cleaned.count() == raw.count()
