@@ -95,3 +95,23 @@ def test_each_product_key_has_one_open_version(spark):
     open_per_key = joined.groupBy("k").agg(F.count(F.when(F.col("prd_end_dt").isNull(), 1)).alias("open"))
     assert {r.open for r in open_per_key.collect()} == {1}
     assert cleaned.count() == raw.count()
+
+
+def test_salted_left_join_equals_plain_join(spark):
+    from collections import Counter
+
+    from tidewater.operators.joins import hot_keys, salted_left_join
+    from tidewater.operators.relational import resolve_dimension_keys
+
+    # One key carries about a third of the left rows; NULL and unknown keys must survive.
+    left = spark.createDataFrame([("HOT" if i % 3 == 0 else (None if i % 11 == 0 else f"k{i % 40}"), i)
+                                  for i in range(3000)] + [("nope", -1)], "k string, v int")
+    right = spark.createDataFrame([("HOT", "a"), ("HOT", "b"), ("k1", "c"), ("k2", "d"), (None, "z")],
+                                  "rk string, attr string")
+    assert hot_keys(left, "k", 0.1) == ["HOT"]
+    salted = salted_left_join(left, right, "k", "rk", share=0.1, salts=8).select("k", "v", "attr")
+    plain = left.join(right, left["k"] == right["rk"], "left").select("k", "v", "attr")
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    fact = left.select(F.col("k").alias("pk"), "v")
+    via_lookup = resolve_dimension_keys(fact, [(right, "pk", "rk", ["attr"], True)], max_broadcast_rows=0)
+    assert Counter(map(tuple, via_lookup.collect())) == Counter(map(tuple, plain.collect()))

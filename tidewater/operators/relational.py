@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import fold
-from tidewater.operators.joins import checked_broadcast
+from tidewater.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, fits_broadcast, salted_left_join
 from tidewater.operators.keys import dense_keys
 
 
@@ -49,21 +49,27 @@ def lookup_reference(df: DataFrame, ref: DataFrame, left_key: str, right_key: st
     return left.join(right, left["__lk"] == right["__rk"], "left").drop("__lk", "__rk")
 
 
-def resolve_dimension_keys(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Sequence[str], bool]]) -> DataFrame:
+def resolve_dimension_keys(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Sequence[str], bool]],
+                           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Attach dimension columns to fact rows: each lookup is ``(dimension, fact_key, dim_key,
     columns, folded)``; ``folded`` compares text keys ignoring case and trailing spaces.
 
     Only the key and the requested columns of a dimension take part; each projection is
-    broadcast when its row count is under the limit, otherwise the join shuffles and AQE splits
-    skewed keys. Unmatched fact rows keep NULLs.
+    broadcast when its row count is at most ``max_broadcast_rows``. A larger projection is joined
+    with ``salted_left_join``, which splits keys carrying a large share of the fact (one product
+    can sit on a tenth or more of all lines) over several tasks. Unmatched fact rows keep NULLs.
     """
     out = fact
     for i, (dim, fact_key, dim_key, cols, folded) in enumerate(lookups):
         fk, dk = f"__fk{i}", f"__dk{i}"
         key_of = fold if folded else F.col
-        right = checked_broadcast(dim.select(key_of(dim_key).alias(dk), *cols))
+        right = dim.select(key_of(dim_key).alias(dk), *cols)
         out = out.withColumn(fk, key_of(fact_key))
-        out = out.join(right, out[fk] == right[dk], "left").drop(fk, dk)
+        if fits_broadcast(right, max_broadcast_rows):
+            out = out.join(F.broadcast(right), out[fk] == right[dk], "left")
+        else:
+            out = salted_left_join(out, right, fk, dk)
+        out = out.drop(fk, dk)
     return out
 
 
