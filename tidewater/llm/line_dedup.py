@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import BLANKS, ascii_lower
+from tidewater.llm.text import BLANKS, ascii_lower, stored
 
 
 def _lines(text: Column) -> Column:
@@ -26,13 +26,15 @@ def drop_bitmaps(documents: DataFrame, min_docs: int = 3, min_chars: int = 20) -
     tells rows apart that share a doc_id.
     """
     lines = (documents.select("doc_id", F.xxhash64("text").alias("digest"), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
-             .withColumn("line", ascii_lower(F.btrim("line", F.lit(BLANKS))))
              .filter(F.char_length("line") >= min_chars)
+             .withColumn("line", F.btrim("line", F.lit(BLANKS)))
+             .filter(F.char_length("line") >= min_chars)
+             .withColumn("line", ascii_lower(F.col("line")))
              .select(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), "doc_id", "digest", "pos"))
     owner = ["h1", "h2", "doc_id", "digest"]
     ordered = lines.repartitionByRange(*owner).sortWithinPartitions(*owner, "pos")
     # One row for each line and document, with the positions in blocks; the range partitioning serves this grouping.
-    held = ordered.groupBy(*owner).agg(F.collect_list("pos").alias("positions"))
+    held = stored(ordered.groupBy(*owner).agg(F.collect_list("pos").alias("positions")), "line-hashes")
     spread = (held.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("docs"), F.max(F.struct("doc_id", "digest")).alias("keeper"))
               .filter(F.col("docs") >= min_docs))
     repeated = held.join(spread, ["h1", "h2"]).filter(~F.struct("doc_id", "digest").eqNullSafe(F.col("keeper")))
