@@ -135,11 +135,11 @@ def identify_languages(documents: DataFrame, model: ByteTagger | None) -> DataFr
     Null texts and texts without a letter give 'und' with score 0, as do all texts without a model. Every row gives one
     row, repeated ones too; other columns play no part.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(model and (model.languages, model.parameters))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared.value and ByteTagger(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -190,12 +190,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
     Null and empty texts are scored as an empty window; without a model every score is 0. Rows and other columns stay as they
     are; a column named ``toxicity`` is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(model and (model.vocabulary, model.parameters))
     kept = documents.drop("toxicity")
     place = kept.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared.value and ToxicityModel(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
