@@ -28,6 +28,9 @@ BUCKET_BITS = 22
 # A bucket is reported by a task that met it so often.
 REPORTED = 4
 PERCENT = 80
+PAIRS_TOGETHER = 500
+# Candidate pairs up to this number of ends are broadcast to the texts (some 60 MB); more are joined by a shuffle.
+BROADCAST_ENDS = 1_000_000
 
 
 def _bucket(h: np.ndarray) -> np.ndarray:
@@ -87,25 +90,34 @@ def _can_reach(shared: Column, n: Column, m: Column, pos: Column, at: Column) ->
 
 
 def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, a_doc, b, b_doc) whose whole texts are similar, as (a, b)."""
-    ends = pairs.select("a", "b", F.explode(F.array("a_doc", "b_doc")).alias("doc_id"))
-    texts = ends.join(documents.select("doc_id", "text"), "doc_id").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+    """Those of ``pairs`` (a, a_doc, b, b_doc) whose whole texts are similar, as (a, b).
+
+    The text of ``b`` travels once for up to ``PAIRS_TOGETHER`` pairs, so a central document's pairs are spread over tasks.
+    """
+    pairs = stored(pairs, "pairs")
+    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PAIRS_TOGETHER).alias("parts"))
+    pairs = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
+    ends = stored(pairs.select("b", "part", "a", F.col("a_doc").alias("doc_id")).unionByName(
+        pairs.select("b", "part", F.lit(None).cast("long").alias("a"), F.col("b_doc").alias("doc_id")).distinct()), "pair-ends")
+    if ends.count() <= BROADCAST_ENDS:
+        ends = F.broadcast(ends)
+    texts = documents.select("doc_id", "text").join(ends, "doc_id").select("b", "part", "a", "text")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler, other = Shingler(), np.zeros(0, np.uint64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                texts = part.column(2).to_pylist()
-                sets = (np.unique(h) for h in shingler.hashes([t for pair in texts for t in pair]))
-                good = []
-                for pair in texts:
-                    own = [next(sets) for _ in pair]
-                    common = len(np.intersect1d(own[0], own[-1], assume_unique=True))
-                    good.append(180 * common >= PERCENT * (len(own[0]) + len(own[-1])))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                first, second, found = part.column(2).to_pylist(), part.column(0).to_pylist(), []
+                for a, b, h in zip(first, second, shingler.hashes(part.column(3).to_pylist())):
+                    own = np.unique(h)
+                    if a is None:  # the text of b comes before its partners
+                        other = own
+                    elif 180 * len(np.intersect1d(own, other, assume_unique=True)) >= PERCENT * (len(own) + len(other)):
+                        found.append((a, b))
+                yield pa.record_batch([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    return texts.mapInArrow(verify, "a long, b long")
+    return texts.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(verify, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -121,12 +133,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = stored(filled.groupBy("node", "g").agg(F.min("doc_id").alias("doc"), F.max("mass").alias("mass")), "shingle-sets")
     groups = filled.groupBy("g", "n").agg(F.first("prefix").alias("prefix"), F.max(F.struct("mass", "node")).alias("top"))
     postings = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "g", "n", "top")
-    hubs = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("top", "g", "n", "pos")).alias("hub"))
-            .filter("groups > 1").drop("groups"))
-    shared = stored(postings.drop("top").join(hubs, "shingle"), "shared-shingles")
+    repeated = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("shingle")
+    shared = stored(postings.join(repeated, "shingle"), "shared-shingles")
+    hubs = shared.groupBy("shingle").agg(F.max(F.struct("top", "g", "n", "pos")).alias("hub"))
 
     # First round: every member against the central member of the groups it meets, its own group's included.
-    met = (shared.filter("g != hub.g").groupBy("g", "n", F.col("hub.g").alias("other"), F.col("hub.n").alias("m"), F.col("hub.top.node").alias("b"))
+    met = (shared.join(hubs, "shingle").filter("g != hub.g").groupBy("g", "n", F.col("hub.g").alias("other"), F.col("hub.n").alias("m"), F.col("hub.top.node").alias("b"))
            .agg(F.count(F.lit(1)).alias("k"), F.max("pos").alias("pos"), F.max("hub.pos").alias("at"))
            .filter(_can_reach(F.col("k"), F.col("n"), F.col("m"), F.col("pos"), F.col("at"))).select("g", "b"))
     own = nodes.groupBy("g").agg(F.max(F.struct("mass", "node"))["node"].alias("b"), F.count(F.lit(1)).alias("members")).filter("members > 1").select("g", "b")
