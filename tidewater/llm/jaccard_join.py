@@ -89,6 +89,14 @@ def _can_reach(shared: Column, n: Column, m: Column, pos: Column, at: Column) ->
     return 180 * (shared + F.least(n - pos, m - at) - 1) >= PERCENT * (n + m)
 
 
+def _early(pos: str, n: str) -> str:
+    """Whether a shingle stands early enough to be the first in common with a set that isn't smaller.
+
+    Such sets share at least 8/9 of the smaller one, so their first common shingle is within its first ninth.
+    """
+    return f"({pos} <= {n} - (8 * {n} + 8) div 9)"
+
+
 def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, a_doc, b, b_doc) whose whole texts are similar, as (a, b).
 
@@ -133,12 +141,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = stored(filled.groupBy("node", "g").agg(F.min("doc_id").alias("doc"), F.max("mass").alias("mass")), "shingle-sets")
     groups = filled.groupBy("g", "n").agg(F.first("prefix").alias("prefix"), F.max(F.struct("mass", "node")).alias("top"))
     postings = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "g", "n", "top")
-    repeated = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("shingle")
+    repeated = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), F.max(F.expr(_early("pos", "n"))).alias("early"))
+                .filter("groups > 1 and early").select("shingle"))
     shared = stored(postings.join(repeated, "shingle"), "shared-shingles")
     hubs = shared.groupBy("shingle").agg(F.max(F.struct("top", "g", "n", "pos")).alias("hub"))
 
     # First round: every member against the central member of the groups it meets, its own group's included.
-    met = (shared.join(hubs, "shingle").filter("g != hub.g").groupBy("g", "n", F.col("hub.g").alias("other"), F.col("hub.n").alias("m"), F.col("hub.top.node").alias("b"))
+    met = (shared.join(hubs, "shingle").filter("g != hub.g")
+           .filter(f"n <= hub.n and {_early('pos', 'n')} or n >= hub.n and {_early('hub.pos', 'hub.n')}").groupBy("g", "n", F.col("hub.g").alias("other"), F.col("hub.n").alias("m"), F.col("hub.top.node").alias("b"))
            .agg(F.count(F.lit(1)).alias("k"), F.max("pos").alias("pos"), F.max("hub.pos").alias("at"))
            .filter(_can_reach(F.col("k"), F.col("n"), F.col("m"), F.col("pos"), F.col("at"))).select("g", "b"))
     own = nodes.groupBy("g").agg(F.max(F.struct("mass", "node"))["node"].alias("b"), F.count(F.lit(1)).alias("members")).filter("members > 1").select("g", "b")
@@ -154,8 +164,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     mixed = placed.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).filter("least != most").select("shingle")
     open_ = placed.join(mixed, "shingle")
     other = open_.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("g", "n", "pos", "low", "high")])
-    apart = "g < g2 and 100 * least(n, n2) >= 80 * greatest(n, n2) and not (low = high and low2 = high2 and low = low2)"
-    pairs = (open_.join(other, "shingle").filter(apart).groupBy("g", "n", "g2", "n2")
+    # The smaller set comes first, with its early shingles only.
+    apart = "(n < n2 or n = n2 and g < g2) and 100 * n >= 80 * n2 and not (low = high and low2 = high2 and low = low2)"
+    pairs = (open_.filter(_early("pos", "n")).join(other, "shingle").filter(apart).groupBy("g", "n", "g2", "n2")
              .agg(F.count(F.lit(1)).alias("k"), F.max("pos").alias("pos"), F.max("pos2").alias("pos2"))
              .filter(_can_reach(F.col("k"), F.col("n"), F.col("n2"), F.col("pos"), F.col("pos2"))).select("g", "g2"))
     pairs = pairs.unionByName(spans.filter("low != high").select("g", F.col("g").alias("g2")))
