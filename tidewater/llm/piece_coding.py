@@ -116,7 +116,8 @@ class PieceCoder:
             del known[word]
 
     def check(self, words: list[str]) -> None:
-        """Compare the remembered ids of ``words`` with the library's."""
+        """Compare the remembered ids of ``words`` with the library's, which encodes a single space only inside of texts."""
+        words = [w for w in words if w != SPACE]
         for at in range(0, len(words), 10_000):
             some = words[at:at + 10_000]
             for word, ids in zip(some, self.library.encode([w[1:] for w in some], num_threads=1)):

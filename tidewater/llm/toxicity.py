@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidewater.llm.recurrent import Adam, cell_gradients, run_cell, sigmoid, start_weights
 
@@ -202,7 +203,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
                 scores = model.scores(part.column(place).to_pylist()) if model else np.zeros(part.num_rows)
                 yield pa.record_batch([*part.columns, pa.array(scores, pa.float64())], names=[*part.schema.names, "toxicity"])
 
-    return kept.mapInArrow(run, kept.schema.add("toxicity", "double"))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("toxicity", DoubleType())]))
 
 
 def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
