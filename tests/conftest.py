@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path[:0] = [str(Path(__file__).resolve().parents[1]), str(Path(__file__).resolve().parent)]
 
-from tidewater.config import build_session  # noqa: E402
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from data_folders import data_root
+from tidewater.config import build_session
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from tidewater.plans import approximate, mining, models
 from tidewater.plans.gold import build_star
 from tidewater.plans.reference_sql import _query

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from tidewater.config import resolve_as_of
 from tidewater.functions import fold
 from tidewater.operators.graph import connected_components

@@ -3,7 +3,7 @@ projections, and no single-partition exchange over data rows in the star schema.
 
 from __future__ import annotations
 
-from conftest import data_root
+from data_folders import data_root
 from tidewater.plans import gold, silver, sales_reports
 
 
