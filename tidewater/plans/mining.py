@@ -133,8 +133,8 @@ def identity_resolution(customers: DataFrame, demographics: DataFrame, locations
     comp = connected_components(nodes, edges)
     members = comp.select(
         "component",
-        F.when(F.col("node").startswith("c:"), F.substring("node", 3, 1 << 20).cast("long")).alias("__id"),
-        F.when(F.col("node").startswith("k:"), F.substring("node", 3, 1 << 20)).alias("__key"))
+        F.when(F.col("node").startswith("c:"), F.expr("substring(node, 3)").cast("long")).alias("__id"),
+        F.when(F.col("node").startswith("k:"), F.expr("substring(node, 3)")).alias("__key"))
     entity = members.groupBy("component").agg(F.min("__id").alias("entity_id"), F.min("__key").alias("entity_key"),
                                               F.count("__id").alias("crm_ids"))
     labelled = comp.join(entity, "component")

@@ -10,6 +10,7 @@ one record, so readers see a layer wholly old or wholly new.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.config import resolve_as_of, scratch_path
@@ -28,11 +29,15 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType, sep: str =
     """Read delimited text by position into the declared types, skipping one header line.
 
     Empty fields become NULL, spaces inside fields are kept, quotes are ordinary characters, and
-    a line with the wrong number of fields or an unparsable value fails the read.
+    a line with the wrong number of fields or an unparsable value fails the read. So does a blank
+    line, which Spark's CSV reader would skip.
     """
+    if not spark.read.text(path).filter(F.trim("value") == "").isEmpty():
+        raise ValueError(f"blank line in {path}")
     return (spark.read.schema(schema)
             .options(header=True, sep=sep, quote="", escape="", mode="FAILFAST", enforceSchema=True,
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="")
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="",
+                     dateFormat="yyyy-MM-dd", enableDateTimeParsingFallback=False)
             .csv(path))
 
 

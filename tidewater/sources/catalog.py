@@ -27,10 +27,17 @@ def recreate_table(spark: SparkSession, name: str, schema: T.StructType, locatio
 
 
 def _in_table_order(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` with the table's columns in table order; columns ``df`` lacks become NULL."""
+    """``df`` with the table's columns in table order; columns ``df`` lacks become NULL.
+
+    Names are matched ignoring case; a column that the table lacks is an error.
+    """
     fields = spark.table(name).schema.fields
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                       for f in fields])
+    given = {c.lower(): c for c in df.columns}
+    unknown = sorted(set(given) - {f.name.lower() for f in fields})
+    if unknown or len(given) < len(df.columns):
+        raise ValueError(f"columns that {name} lacks or that repeat: {unknown or df.columns}")
+    return df.select(*[(F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in fields])
 
 
 def full_refresh(spark: SparkSession, df: DataFrame, name: str) -> None:
