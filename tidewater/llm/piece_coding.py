@@ -2,7 +2,8 @@
 
 A text is merged from single characters: an agenda holds all adjacent pairs that form a piece, the best
 score comes first, the leftmost of equals before the others. No piece of these vocabularies runs from a
-word into the space behind it, so words are encoded one by one and remembered. All words that an Arrow batch
+word into the space behind it, and of many none joins letters with signs or digits. So texts are cut where no piece
+can join, and the parts are encoded one by one and remembered. All parts that an Arrow batch
 brings anew are also encoded by the sentencepiece library, and a difference stops the job.
 """
 
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # A word with the spaces in front of it; spaces at the end of a text stand alone.
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+# The same, also cut between letters, single digits and other signs. Raised digits count as signs.
+LETTER, SIGN = r"[^\W\d_²³¹]", rf"(?:[\W_²³¹](?<!{SPACE}))"
+SHORT_RUNS = re.compile(rf"{SPACE}*(?:{LETTER}+|\d|{SIGN}+)|{SPACE}+")
 # Words that a worker remembers between batches; others are merged again when they return.
 REMEMBERED = 400_000
 ROWS_OUT = 500
@@ -56,8 +60,13 @@ class PieceCoder:
         self.entry = {self.pieces[i]: ranks[self.library.get_score(i)] for i in plain}
         self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
+        self.texts = [p.replace(SPACE, " ") for p in self.pieces]
+        if any(len(UNIT.findall(p)) > 1 for p in self.ids):
             raise ValueError("this vocabulary has pieces that run over the end of a word")
+        # The library puts a space before a text. A line break in front of a part keeps them apart, if it joins with nothing.
+        apart = self.library.normalize("\n") == f"{SPACE}\n" and not any("\n" in p for p in self.ids)
+        self.unit = SHORT_RUNS if apart and all(len(SHORT_RUNS.findall(p)) == 1 for p in self.ids) else UNIT
+        self.break_ids = self.library.encode("\n")
         self.known: dict[str, tuple[str, int, str]] = {}
 
     def merge(self, word: str) -> list[str]:
@@ -92,6 +101,8 @@ class PieceCoder:
 
     def decode_ids(self, ids: Iterable[int]) -> str:
         """The text of ``ids`` with the space in front that encoding adds."""
+        if self.byte_of.keys().isdisjoint(ids):
+            return "".join([self.texts[i] for i in ids])
         out = bytearray()
         for i in ids:
             if (b := self.byte_of.get(i)) is not None:
@@ -104,7 +115,7 @@ class PieceCoder:
         """For each text its ids joined by commas, their number, and the text decoded from them."""
         known, new = self.known, []
         for text in texts:
-            words = UNIT.findall(self.library.normalize(text)) if text else []
+            words = self.unit.findall(self.library.normalize(text)) if text else []
             for word in set(words).difference(known):
                 ids = self.encode_word(word)
                 known[word] = ",".join(map(str, ids)), len(ids), self.decode_ids(ids)
@@ -117,12 +128,14 @@ class PieceCoder:
 
     def check(self, words: list[str]) -> None:
         """Compare the remembered ids of ``words`` with the library's, which encodes a single space only inside of texts."""
-        words = [w for w in words if w != SPACE]
-        for at in range(0, len(words), 10_000):
-            some = words[at:at + 10_000]
-            for word, ids in zip(some, self.library.encode([w[1:] for w in some], num_threads=1)):
-                if ",".join(map(str, ids)) != self.known[word][0]:
-                    raise ValueError(f"{word!r} is encoded as {self.known[word][0]}, by the library as {ids}")
+        after_space = [w for w in words if w[0] == SPACE and w != SPACE]
+        others = [w for w in words if w[0] != SPACE]
+        for some, text, skipped in ((after_space, lambda w: w[1:], 0), (others, "\n".__add__, len(self.break_ids))):
+            for at in range(0, len(some), 10_000):
+                part = some[at:at + 10_000]
+                for word, ids in zip(part, self.library.encode(list(map(text, part)), num_threads=1)):
+                    if ",".join(map(str, ids[skipped:])) != self.known[word][0]:
+                        raise ValueError(f"{word!r} is encoded as {self.known[word][0]}, by the library as {ids[skipped:]}")
 
 
 def model_bytes(spark: SparkSession, model: str | None) -> bytes:
