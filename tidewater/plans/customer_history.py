@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import GENDER_CODES, MARITAL_CODES, decode_codes, trim_spaces
 from tidewater.operators.keys import dense_keys
+from tidewater.sources.layers import publish_table
 from tidewater.sources.tables import read_table
 
 ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr")
@@ -36,8 +37,10 @@ def customer_history_scd2(raw_customers: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"))
 
 
-def run_customer_history_scd2(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return customer_history_scd2(read_table(spark, source_dir, "crm_cust_info"))
+def run_customer_history_scd2(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """The customer history, published in ``warehouse``."""
+    history = customer_history_scd2(read_table(spark, source_dir, "crm_cust_info"))
+    return publish_table(history, "history", "customer_history", warehouse)
 
 
 def customer_snapshot_as_of(history: DataFrame, snapshot_date: str) -> DataFrame:
@@ -49,7 +52,7 @@ def customer_snapshot_as_of(history: DataFrame, snapshot_date: str) -> DataFrame
 
 def run_customer_snapshot_as_of(spark: SparkSession, source_dir: str, as_of=None,
                                 snapshot_date: str = "2023-06-30") -> DataFrame:
-    return customer_snapshot_as_of(run_customer_history_scd2(spark, source_dir), snapshot_date)
+    return customer_snapshot_as_of(customer_history_scd2(read_table(spark, source_dir, "crm_cust_info")), snapshot_date)
 
 
 def customer_change_log(history: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def customer_change_log(history: DataFrame) -> DataFrame:
 
 
 def run_customer_change_log(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return customer_change_log(run_customer_history_scd2(spark, source_dir))
+    return customer_change_log(customer_history_scd2(read_table(spark, source_dir, "crm_cust_info")))
 
 
 def assign_stable_keys(current_ids: DataFrame, key_map: DataFrame, id_col: str = "customer_id",

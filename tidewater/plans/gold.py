@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.config import resolve_as_of
+from tidewater.config import resolve_as_of, scratch_path
 from tidewater.functions import prefer_source
 from tidewater.operators.history import current_rows
 from tidewater.operators.relational import (enrich_entity, lookup_reference, resolve_dimension_keys, select_rename,
                                             surrogate_key)
 from tidewater.plans.silver import clean_all, clean_sales
 from tidewater.schemas import DIM_CUSTOMERS_COLUMNS
+from tidewater.sources.layers import publish_layer, publish_table, read_published
 from tidewater.sources.tables import read_raw_tables
 
 
@@ -115,11 +116,10 @@ def build_star(spark: SparkSession, source_dir: str, as_of=None, sales_on_error:
     return Star(silver, customers, products, fact, stamp)
 
 
-def run_gold_dim_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    stamp = resolve_as_of(spark, as_of)
-    raw = read_raw_tables(spark, source_dir)
-    s = clean_all(raw, stamp)
-    return dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+def run_gold_dim_customers(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """The customer dimension, published in ``warehouse``."""
+    s = clean_all(read_raw_tables(spark, source_dir), resolve_as_of(spark, as_of))
+    return publish_table(dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers", warehouse)
 
 
 def run_gender_fallback(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -129,11 +129,15 @@ def run_gender_fallback(spark: SparkSession, source_dir: str, as_of=None) -> Dat
     return dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], gender_missing=("n/a",))
 
 
-def run_gold_dim_products(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    stamp = resolve_as_of(spark, as_of)
-    s = clean_all(read_raw_tables(spark, source_dir), stamp)
-    return dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+def run_gold_dim_products(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """The current-product dimension, published in ``warehouse``."""
+    s = clean_all(read_raw_tables(spark, source_dir), resolve_as_of(spark, as_of))
+    return publish_table(dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products", warehouse)
 
 
-def run_gold_fact_sales(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return build_star(spark, source_dir, as_of).fact
+def run_gold_fact_sales(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """The sales fact, published in ``warehouse`` in one load with the dimensions it refers to."""
+    star = build_star(spark, source_dir, as_of)
+    root = warehouse or scratch_path(spark, "warehouse")
+    load_id, _ = publish_layer(spark, root, "gold", {"dim_customers": star.customers, "dim_products": star.products, "fact_sales": star.fact})
+    return read_published(spark, root, "gold", "fact_sales", load_id)

@@ -20,6 +20,7 @@ from tidewater.functions import (COUNTRY_SYNONYMS, GENDER_CODES, MARITAL_CODES,
                                  strip_prefix, trim_spaces)
 from tidewater.operators.history import close_validity, latest_per_key
 from tidewater.operators.relational import drop_null_keys
+from tidewater.sources.layers import publish_table
 from tidewater.sources.tables import read_table
 
 
@@ -120,35 +121,37 @@ def clean_all(raw: dict[str, DataFrame], as_of: _dt.datetime) -> dict[str, DataF
     return {name: CLEANERS[name](raw[name], as_of) for name in CLEANERS}
 
 
-def _run(name: str, spark: SparkSession, source_dir: str, as_of) -> DataFrame:
-    return CLEANERS[name](read_table(spark, source_dir, name), resolve_as_of(spark, as_of))
+def _run(name: str, spark: SparkSession, source_dir: str, as_of, warehouse: str | None) -> DataFrame:
+    """Clean one raw table, publish it in the cleaned layer of ``warehouse`` and return the stored rows."""
+    cleaned = CLEANERS[name](read_table(spark, source_dir, name), resolve_as_of(spark, as_of))
+    return publish_table(cleaned, "silver", name, warehouse)
 
 
-def run_silver_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return _run("crm_cust_info", spark, source_dir, as_of)
+def run_silver_customers(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    return _run("crm_cust_info", spark, source_dir, as_of, warehouse)
 
 
-def run_silver_products(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return _run("crm_prd_info", spark, source_dir, as_of)
+def run_silver_products(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    return _run("crm_prd_info", spark, source_dir, as_of, warehouse)
 
 
-def run_silver_sales(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return _run("crm_sales_details", spark, source_dir, as_of)
+def run_silver_sales(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    return _run("crm_sales_details", spark, source_dir, as_of, warehouse)
 
 
-def run_silver_sales_lenient(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def run_silver_sales_lenient(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Cleaned sales where an invalid date becomes NULL instead of failing the load."""
-    return clean_sales(read_table(spark, source_dir, "crm_sales_details"), resolve_as_of(spark, as_of),
-                       on_error="null")
+    cleaned = clean_sales(read_table(spark, source_dir, "crm_sales_details"), resolve_as_of(spark, as_of), on_error="null")
+    return publish_table(cleaned, "silver", "crm_sales_details", warehouse)
 
 
-def run_silver_demographics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return _run("erp_cust_az12", spark, source_dir, as_of)
+def run_silver_demographics(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    return _run("erp_cust_az12", spark, source_dir, as_of, warehouse)
 
 
-def run_silver_locations(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return _run("erp_loc_a101", spark, source_dir, as_of)
+def run_silver_locations(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    return _run("erp_loc_a101", spark, source_dir, as_of, warehouse)
 
 
-def run_silver_categories(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return _run("erp_px_cat_g1v2", spark, source_dir, as_of)
+def run_silver_categories(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    return _run("erp_px_cat_g1v2", spark, source_dir, as_of, warehouse)

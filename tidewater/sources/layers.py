@@ -18,10 +18,13 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.config import scratch_path
+
 _COMMIT_SCHEMA = T.StructType([T.StructField("load_id", T.StringType()), T.StructField("committed_at", T.StringType()),
                                T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
@@ -49,29 +52,43 @@ def commit_load(spark: SparkSession, root: str, layer: str, load_id: str, counts
 
 
 def commits(spark: SparkSession, root: str, layer: str) -> DataFrame | None:
+    """The commit log of a layer, or None before the first commit. Other read errors are raised."""
     path = table_path(root, layer, "_commits")
     try:
         return spark.read.schema(_COMMIT_SCHEMA).json(path)
-    except Exception:  # no commit log yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def current_load_id(spark: SparkSession, root: str, layer: str) -> str | None:
-    """The newest committed load id of a layer, or None before the first commit."""
+def committed_loads(spark: SparkSession, root: str, layer: str, table: str | None = None) -> list[str]:
+    """The ids of all committed loads of a layer (of those that hold ``table``, if given), oldest first."""
     log = commits(spark, root, layer)
     if log is None:
-        return None
-    row = log.agg(F.max("load_id")).first()
-    return row[0] if row else None
+        return []
+    if table is not None:
+        log = log.filter(F.col("table_name") == table)
+    return sorted(r.load_id for r in log.select("load_id").distinct().collect())
+
+
+def current_load_id(spark: SparkSession, root: str, layer: str, table: str | None = None) -> str | None:
+    """The newest committed load id of a layer (or of one of its tables), or None before the first commit."""
+    return max(committed_loads(spark, root, layer, table), default=None)
 
 
 def read_published(spark: SparkSession, root: str, layer: str, table: str, load_id: str | None = None) -> DataFrame:
-    """The published version of a table (the given load id, else the layer's current one)."""
-    load_id = load_id or current_load_id(spark, root, layer)
+    """The published version of a table (the given load id, else the newest load that holds the table)."""
+    load_id = load_id or current_load_id(spark, root, layer, table)
     if load_id is None:
-        raise FileNotFoundError(f"layer {layer!r} under {root} has no published load")
-    df = spark.read.parquet(table_path(root, layer, table))
-    return df.filter(F.col("load_id") == load_id).drop("load_id")
+        raise FileNotFoundError(f"table {table!r} of layer {layer!r} under {root} has no published load")
+    return spark.read.parquet(f"{table_path(root, layer, table)}/load_id={load_id}")
+
+
+def read_loads(spark: SparkSession, root: str, layer: str, table: str, load_ids: list[str]) -> DataFrame:
+    """The rows of several loads of a table together, for tables whose loads each add rows."""
+    path = table_path(root, layer, table)
+    return spark.read.parquet(*[f"{path}/load_id={i}" for i in load_ids])
 
 
 def publish_layer(spark: SparkSession, root: str, layer: str, frames: dict[str, DataFrame],
@@ -90,7 +107,12 @@ def publish_layer(spark: SparkSession, root: str, layer: str, frames: dict[str,
     return load_id, counts
 
 
-def published_counts(spark: SparkSession, root: str, layer: str, load_id: str) -> DataFrame:
-    """(table_name, rows) recorded in the commit of ``load_id``."""
-    log = commits(spark, root, layer)
-    return log.filter(F.col("load_id") == load_id).select("table_name", "rows")
+def publish_table(df: DataFrame, layer: str, table: str, warehouse: str | None = None) -> DataFrame:
+    """Publish ``df`` as a new load of one table and return the stored rows.
+
+    Without a ``warehouse`` folder the table goes to a new one under the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    root = warehouse or scratch_path(spark, "warehouse")
+    load_id, _ = publish_layer(spark, root, layer, {table: df})
+    return read_published(spark, root, layer, table, load_id)

@@ -4,29 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.config import scratch_path
 from tidewater.schemas import LANDING_SCHEMA, RAW_SCHEMAS
 
 
-# Tables large enough that a scan with fewer splits than task slots is spread out before the work.
-LARGE_TABLES = ("crm_sales_details", "sales_landing")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the declared schema of that table.
 
     The schema is given to the reader, so no file footer is opened to infer it, and Parquet column
-    pruning and filter pushdown still apply to whatever a job selects later. A large table whose
-    files yield fewer splits than the session has task slots (a single row group, say) is
-    spread round-robin over the slots; with many files, as on a cluster, nothing changes.
+    pruning and filter pushdown still apply to whatever a job selects later.
     """
     schema = RAW_SCHEMAS.get(name) or (LANDING_SCHEMA if name == "sales_landing" else None)
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-    if name in LARGE_TABLES:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+
+
+def materialised(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read again, for results that several steps use."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
