@@ -9,18 +9,16 @@ the left rows over several tasks (AQE's skew handling covers the remaining joins
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import fold
-
 # Largest lookup (in rows) that is broadcast to every task; beyond it the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops after ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows. Every task counts its own rows; none are gathered."""
+    return df.count() <= max_rows
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -46,39 +44,18 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = 0.01,
                      salts: int = 32) -> DataFrame:
-    """Left outer equi-join that splits hot keys over ``salts`` tasks.
+    """Left outer equi-join that splits hot keys, and rows without a key, over ``salts`` tasks.
 
-    Rows of ``left`` whose key carries at least ``share`` of all rows get a salt from a hash of
+    Rows of ``left`` whose key is NULL or carries at least ``share`` of all rows get a salt from a hash of
     the row; the matching rows of ``right`` are repeated once per salt. Every left row still meets
     every right row of its key exactly once, so the result equals the plain left join, while no
     hot key lands in a single task. Keys below the share join unsalted (salt 0).
     """
     hot = hot_keys(left, left_key, share)
-    if not hot:
-        return left.join(right, left[left_key] == right[right_key], "left")
-    is_hot_left = F.col(left_key).isin(hot)
+    is_hot_left = F.col(left_key).isNull() | F.col(left_key).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     l2 = left.withColumn("__salt", F.when(is_hot_left, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     salt_range = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     r2 = right.withColumn("__rsalt", F.explode(salt_range))
     cond = (l2[left_key] == r2[right_key]) & (l2["__salt"] == r2["__rsalt"])
     return l2.join(r2, cond, "left").drop("__salt", "__rsalt")
-
-
-def folded_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left",
-                    broadcast_right: bool = False) -> DataFrame:
-    """Join on ``fold(left_key) = fold(right_key)`` (trailing spaces and case ignored).
-
-    The folded key is materialised as a column on both sides first, so the exchange hashes a
-    plain column and AQE can split a skewed key.
-    """
-    lk, rk = f"__lk_{left_key}", f"__rk_{right_key}"
-    l2 = left.withColumn(lk, fold(left_key))
-    r2 = right.withColumn(rk, fold(right_key))
-    if broadcast_right:
-        r2 = checked_broadcast(r2)
-    return l2.join(r2, l2[lk] == r2[rk], how).drop(lk, rk)
-
-
-def key_condition(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> Column:
-    return fold(left[left_key]) == fold(right[right_key])

@@ -90,9 +90,9 @@ def run_stratified_sales_sample(spark: SparkSession, source_dir: str, as_of=None
                                 seed: int = 42) -> DataFrame:
     star = build_star(spark, source_dir, as_of)
     path = f"{source_dir.rstrip('/')}/crm_sales_details.parquet"
-    # Line ids come from the unshuffled scan, whose splits depend only on the files.
+    # A line is known by its file and its place in it, however the scan is split.
     raw = (spark.read.schema(RAW_SCHEMAS["crm_sales_details"]).parquet(path)
-           .withColumn("__line", F.monotonically_increasing_id()))
+           .withColumn("__line", F.struct("_metadata.file_name", "_metadata.row_index")))
     sales = clean_sales(raw, star.as_of, extra=("__line",))
     fact = fact_sales(sales, star.customers, star.products, extra=("__line",))
     cats = checked_broadcast(star.products.select(F.col("product_id").alias("__pid"), "category"))

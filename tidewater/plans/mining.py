@@ -1,16 +1,13 @@
 """Basket mining and entity linking: frequent itemsets, association rules, co-purchase clusters and
 customer identity resolution.
 
-Itemsets come from Spark MLlib's parallel FP-growth, which grows conditional pattern trees per
-item group instead of emitting every pair of products of every order. Rules and clusters are
+Itemsets are counted level by level: sets of frequent products grow by one product at a time, up to the
+size asked for, and only from sets that are frequent themselves. Rules and clusters are
 joins over the (small) frequent-itemset table; clusters and identities are connected components.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +15,36 @@ from tidewater.config import resolve_as_of
 from tidewater.functions import canonical_identifier, fold
 from tidewater.operators.graph import connected_components
 from tidewater.plans.silver import clean_sales
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import materialised, read_table
 
 
-def order_baskets(sales: DataFrame) -> DataFrame:
-    """(sls_ord_num, items): each order's distinct non-NULL product numbers, folded, sorted."""
+def order_items(sales: DataFrame) -> DataFrame:
+    """(sls_ord_num, item): the distinct non-NULL product numbers of each order, folded."""
     lines = sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-    return lines.groupBy("sls_ord_num").agg(F.sort_array(F.collect_set(fold("sls_prd_key"))).alias("items"))
+    return lines.select("sls_ord_num", fold("sls_prd_key").alias("item")).distinct()
+
+
+def itemset_counts(items: DataFrame, min_orders: float, max_size: int) -> DataFrame:
+    """(items, orders): sets of 1..``max_size`` products that at least ``min_orders`` orders contain.
+
+    ``items`` has one row for each order and product. An order's frequent sets grow by each of its products that
+    sorts behind the set's last one, if the products without the first form a frequent set too.
+    """
+    counted = lambda sets: sets.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+    sets = materialised(items.select("sls_ord_num", F.array("item").alias("items")), "order-items")
+    level = materialised(counted(sets), "itemsets")
+    sets = sets.join(level.select("items"), "items", "left_semi")
+    singles, found = sets.select("sls_ord_num", F.col("items")[0].alias("next")), level
+    for size in range(2, max_size + 1):
+        grown = (sets.join(singles, "sls_ord_num").filter(F.col("next") > F.element_at("items", -1))
+                 .select("sls_ord_num", F.concat("items", F.array("next")).alias("items")))
+        if size > 2:
+            tails = level.select(F.col("items").alias("tail"))
+            grown = grown.join(tails, F.slice("items", 2, size - 1) == F.col("tail"), "left_semi")
+        level = materialised(counted(grown), "itemsets")
+        sets = grown.join(level.select("items"), "items", "left_semi")
+        found = found.unionByName(level)
+    return found
 
 
 def _all_orders(sales: DataFrame) -> int:
@@ -35,21 +55,8 @@ def frequent_itemsets(sales: DataFrame, min_support: float = 0.001, max_size: in
     """Itemsets of 1..``max_size`` products contained in at least ``min_support`` x T orders,
     where T counts every order (also those without a product number)."""
     total = _all_orders(sales)
-    baskets = order_baskets(sales)
-    min_count = min_support * total
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, size int, orders bigint, support double")
-    # FP-growth keeps itemsets whose count reaches ceil(minSupport x baskets). Asking for half an
-    # order less than the integer threshold makes that cut exact despite floating-point rounding;
-    # the filter below then applies ``min_count`` over all orders exactly.
-    threshold = max(math.ceil(min_count - 1e-9), 1)
-    support = min((threshold - 0.5) / n_baskets, 1.0)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("orders"))
-    return (sets.filter((F.size("items") <= max_size) & (F.col("orders") >= F.lit(min_count)))
-            .select("items", F.size("items").cast("int").alias("size"), "orders",
-                    (F.col("orders") / F.lit(total)).alias("support")))
+    return (itemset_counts(order_items(sales), min_support * total, max_size)
+            .select("items", F.size("items").cast("int").alias("size"), "orders", (F.col("orders") / F.lit(total)).alias("support")))
 
 
 def run_frequent_itemsets(spark: SparkSession, source_dir: str, as_of=None, min_support: float = 0.001,
@@ -90,20 +97,12 @@ def copurchase_components(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Clusters of products bought together: two products are linked when at least ``min_orders``
     distinct orders contain both; every product is in exactly one component.
 
-    Linked pairs are the frequent 2-itemsets at an absolute threshold of ``min_orders``.
+    Linked pairs are the itemsets of two products at an absolute threshold of ``min_orders``.
     """
-    baskets = order_baskets(sales)
-    n_baskets = baskets.count()
-    products = (sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-                .select(fold("sls_prd_key").alias("node")).distinct())
-    if n_baskets:
-        # Half an order below the threshold keeps rounding from dropping pairs at exactly min_orders.
-        support = min(max(min_orders - 0.5, 0.5) / n_baskets, 1.0)
-        model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
-        pairs = (model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders))
-                 .select(F.col("items")[0].alias("src"), F.col("items")[1].alias("dst")))
-    else:
-        pairs = products.select(F.col("node").alias("src"), F.col("node").alias("dst")).limit(0)
+    items = order_items(sales)
+    products = items.select(F.col("item").alias("node")).distinct()
+    pairs = (itemset_counts(items, min_orders, 2).filter(F.size("items") == 2)
+             .select(F.col("items")[0].alias("src"), F.col("items")[1].alias("dst")))
     comp = connected_components(products, pairs)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("product_number"), "component", "component_size")

@@ -305,10 +305,7 @@ def run_basket_size_distribution(spark: SparkSession, source_dir: str, as_of=Non
 
 def new_vs_returning_customers(fact: DataFrame) -> DataFrame:
     lines = _customer_orders(fact).withColumn("order_month", month_start("order_date"))
-    # One row per customer: broadcast (size-checked) so a customer with a large share of all
-    # lines is never gathered into one join task.
-    first = checked_broadcast(_first_month(fact))
-    tagged = lines.join(first, "customer_key").withColumn("__new", F.col("order_month") == F.col("cohort_month"))
+    tagged = lines.join(_first_month(fact), "customer_key").withColumn("__new", F.col("order_month") == F.col("cohort_month"))
     return tagged.groupBy("order_month").agg(
         F.countDistinct(F.when(F.col("__new"), F.col("customer_key"))).alias("new_customers"),
         F.countDistinct(F.when(~F.col("__new"), F.col("customer_key"))).alias("returning_customers"),
