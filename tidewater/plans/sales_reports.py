@@ -426,8 +426,8 @@ def run_order_header_rollup(spark: SparkSession, source_dir: str, as_of=None) ->
     return order_header_rollup(_silver_sales(spark, source_dir, as_of))
 
 
-def point_in_time_fact(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sales line with the product version valid on its order date (not the current one).
+def with_valid_versions(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each cleaned sales line with the columns of the product versions valid on its order date, NULL without one.
 
     An equi-join on the folded product number plus a date-range condition: every line meets only
     the few versions of its own product, never a cross product.
@@ -437,7 +437,12 @@ def point_in_time_fact(sales: DataFrame, products: DataFrame) -> DataFrame:
     s = sales.withColumn("__sk", fold("sls_prd_key"))
     cond = ((s["__sk"] == versions["__vk"]) & (versions["prd_start_dt"] <= s["sls_order_dt"])
             & (versions["prd_end_dt"].isNull() | (versions["prd_end_dt"] >= s["sls_order_dt"])))
-    joined = s.join(checked_broadcast(versions), cond, "left")
+    return s.join(checked_broadcast(versions), cond, "left")
+
+
+def point_in_time_fact(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sales line with the product version valid on its order date (not the current one)."""
+    joined = with_valid_versions(sales, products)
     return joined.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
                          F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"),
                          F.col("sls_quantity").alias("quantity"), F.col("prd_id").alias("product_id"),
@@ -449,6 +454,20 @@ def run_point_in_time_fact(spark: SparkSession, source_dir: str, as_of=None) ->
     return point_in_time_fact(s["crm_sales_details"], s["crm_prd_info"])
 
 
+def product_version_price_drift(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales lines whose unit price differs from the cost of a product version valid on the order date."""
+    drifted = with_valid_versions(sales, products).filter(F.col("sls_price") != F.col("prd_cost"))
+    return drifted.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
+                          F.col("sls_order_dt").alias("order_date"), F.col("sls_quantity").alias("quantity"),
+                          F.col("sls_price").alias("price"), F.col("prd_id").alias("product_id"), F.col("prd_cost").alias("cost"),
+                          (F.col("sls_price").cast("long") - F.col("prd_cost")).alias("price_drift"))
+
+
+def run_product_version_price_drift(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    s = clean_all(read_raw_tables(spark, source_dir), resolve_as_of(spark, as_of))
+    return product_version_price_drift(s["crm_sales_details"], s["crm_prd_info"])
+
+
 def product_cost_history(raw_products: DataFrame, as_of) -> DataFrame:
     """Cost per product version with the previous version's cost and the change.
 
