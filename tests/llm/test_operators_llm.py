@@ -122,6 +122,14 @@ def test_leaks_are_found_with_exchanged_values_only_if_consistent(spark, no_docu
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_other_letter_case(spark):
+    item = "In the morning, Anna gave Peter the map, Maria called Tom, and then Paul left Rome with 12 dollars."
+    texts = [item.upper(), item.lower(), item.lower().replace("12", "40"), item.upper().replace("ANNA GAVE", "NOBODY HAS").replace("CALLED TOM", "IS HERE").replace("LEFT", "SAW")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.share, r.reworded) for r in found} == {(0, 1.0, False), (1, 1.0, False), (2, 1.0, True)}
+
+
 def test_pieces_equal_the_library(documents, no_documents):
     library = piece_coding.load_model(piece_coding.default_model())
     texts = {i: t or "" for i, t, *_ in made_up_documents()}

@@ -4,6 +4,8 @@ Texts are reduced to templates: numbers, capitalised names inside sentences and
 become typed placeholders, the other words are lower-cased. Windows of template words are joined by
 hash. A question whose numbers or names were exchanged still matches; the pairs of exchanged values
 must then be consistent: one value of the question always stands for the same value in the document.
+Names are told by their capitals, so windows with names are also joined by the plain names. That finds
+copies in other letter case.
 """
 
 from __future__ import annotations
@@ -27,23 +29,32 @@ def _words(text: Column) -> Column:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``raw``, the lower-cased words of ``text``, and ``typed``, their templates, place by place."""
+    """``rows`` with the lower-cased words of ``text`` (``raw``), their templates (``typed``) and, where these have
+    names, the templates with plain names (``plain``), place by place."""
     text = F.coalesce(F.col("text"), F.lit(""))
     parted = F.regexp_replace(F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", POINT), r"(?<=\d)(?=\p{L})", " ")
     rows = once(rows.withColumn("_text", F.when(text.rlike(r"\d"), parted).otherwise(text)), "_text")
     named = F.regexp_replace("_text", r"(?<=[\p{Ll},;:] )\p{Lu}[\p{L}\p{M}\p{N}]*", NAME)
     counted = F.regexp_replace(named, f"(?<![\\p{{L}}\\p{{M}}\\p{{N}}])\\d[\\d{POINT}]*", NUMBER)
-    measured = F.regexp_replace(counted, f"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![\\p{{L}}\\p{{M}}\\p{{N}}])", UNIT)
+    measured = F.regexp_replace(counted, f"(?<={NUMBER} )(?i:{'|'.join(UNITS)})(?![\\p{{L}}\\p{{M}}\\p{{N}}])", UNIT)
     typed = F.when(named.rlike(r"\d"), measured).otherwise(named)
+    plain = F.when(F.array_contains("_words.typed", NAME), F.expr(f"zip_with(_words.typed, _words.raw, (t, r) -> if(t = '{NAME}', r, t))"))
     return once(rows.withColumn("_words", F.struct(_words(typed).alias("typed"), _words(F.col("_text")).alias("raw"))), "_words").select(
-        *[c for c in rows.columns if c not in ("text", "_text")], "_words.*")
+        *[c for c in rows.columns if c not in ("text", "_text")], "_words.*", plain.alias("plain"))
 
 
 def _windows(width: int) -> Column:
-    """All runs of ``width`` template words: gram, and the words themselves where it has placeholders."""
-    gram = "concat_ws(' ', x" + "".join(f", typed[i + {k}]" for k in range(1, width)) + ")"
-    return F.expr(f"transform(transform(slice(typed, 1, greatest(size(typed) - {width - 1}, 0)), (x, i) -> {gram}), (gram, i) -> struct("
-                  f"gram, if(contains(gram, '{NAME}') or contains(gram, '{NUMBER}'), slice(raw, i + 1, {width}), null) as words))")
+    """All runs of ``width`` template words: place, gram, and the words themselves where it has placeholders.
+
+    Those with names come a second time, with the names in the gram.
+    """
+    gram = lambda words, first, at: f"concat_ws(' ', {first}" + "".join(f", {words}[{at} + {k}]" for k in range(1, width)) + ")"
+    typed = (f"transform(transform(slice(typed, 1, greatest(size(typed) - {width - 1}, 0)), (x, i) -> {gram('typed', 'x', 'i')}), (gram, i) -> struct("
+             f"i as place, gram, if(contains(gram, '{NAME}') or contains(gram, '{NUMBER}'), slice(raw, i + 1, {width}), null) as words))")
+    named = (f"transform(filter(both.found, w -> contains(w.gram, '{NAME}')), w -> struct("
+             f"w.place as place, {gram('both.plain', 'both.plain[w.place]', 'w.place')} as gram, w.words as words))")
+    # The one-element array names both, so that they are made once for each row.
+    return F.expr(f"transform(array(struct({typed} as found, plain)), both -> if(both.plain is null, both.found, concat(both.found, {named})))[0]")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, min_share: float = 0.5) -> DataFrame:
@@ -62,23 +73,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, min_s
     parts, sought = [], []
     for n in sorted(widths):
         has = F.size("typed") >= width if n == width else F.size("typed") == n
-        sought.append(items.filter(has).select("item_id", (F.size("typed") - (n - 1)).alias("places"), F.posexplode_outer(_windows(n)).alias("place", "w")))
+        sought.append(items.filter(has).select("item_id", (F.size("typed") - (n - 1)).alias("places"), F.explode(_windows(n)).alias("w")))
         parts.append(_windows(n))
     if not parts:
         return documents.select("doc_id").limit(0).selectExpr("doc_id", "0L as item_id", "0D as share", "0L as first_word", "false as reworded")
     asked = sought[0]
     for more in sought[1:]:
         asked = asked.unionByName(more)
-    asked = asked.select("item_id", "places", "place", F.xxhash64("w.gram").alias("hash"), F.col("w.gram").alias("asked"), F.col("w.words").alias("asked_words"))
+    asked = asked.select("item_id", "places", "w.place", F.xxhash64("w.gram").alias("hash"), F.col("w.gram").alias("asked"), F.col("w.words").alias("asked_words"))
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     seen = docs.select("doc_id", F.explode(F.array(*parts)).alias("of_width")) if len(parts) > 1 else docs.select("doc_id", parts[0].alias("of_width"))
-    seen = seen.select("doc_id", F.posexplode_outer("of_width").alias("pos", "w")).withColumn("hash", F.xxhash64("w.gram"))
+    seen = seen.select("doc_id", F.explode("of_width").alias("w")).withColumn("hash", F.xxhash64("w.gram"))
     hits = seen.join(asked, (seen["hash"] == asked["hash"]) & (F.col("w.gram") == F.col("asked")))
+    # A window without placeholders was met by its plain words, so they are the same on both sides.
+    hits = hits.select("doc_id", "item_id", "places", "place", F.col("w.place").alias("pos"), "asked_words", F.coalesce("w.words", "asked_words").alias("words"))
     # One row for each window of the item: where the document has it several times, an unchanged one, then the first.
     placed = hits.groupBy("doc_id", "item_id", "places", "place").agg(
-        F.min_by(F.struct("pos", F.col("w.words").alias("words"), "asked_words"),
-                 F.struct(~F.col("w.words").eqNullSafe(F.col("asked_words")), "pos")).alias("hit"))
+        F.min_by(F.struct("pos", "words", "asked_words"),
+                 F.struct(F.coalesce(F.col("words") != F.col("asked_words"), F.lit(False)), "pos")).alias("hit"))
     swaps = F.expr("filter(arrays_zip(hit.asked_words, hit.words), p -> p.asked_words is not null)")
     pairs = placed.groupBy("doc_id", "item_id", "places").agg(
         F.count(F.lit(1)).alias("found"), F.min("hit.pos").cast("long").alias("first_word"),
