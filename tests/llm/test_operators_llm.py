@@ -130,6 +130,16 @@ def test_leaks_are_found_in_other_letter_case(spark):
     assert {(r.doc_id, r.share, r.reworded) for r in found} == {(0, 1.0, False), (1, 1.0, False), (2, 1.0, True)}
 
 
+def test_leaks_stay_found_beside_other_text(spark):
+    item = "The farmer sold 12 apples to the baker, then Bill paid the bill for 3 pears and 5 plums before they all went home again."
+    changed, far = item.replace("12", "40"), " and so on" * 20
+    texts = [changed + far + " The farmer sold 12 apples to the baker", item[20:] + far + " sold 77 apples to the baker", item.replace("3", "4").replace("5", "4"),
+             item.replace("Bill", "Tom"), changed[:60] + far + changed[60:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [0, 1, 2, 3, 4]
+
+
 def test_pieces_equal_the_library(documents, no_documents):
     library = piece_coding.load_model(piece_coding.default_model())
     texts = {i: t or "" for i, t, *_ in made_up_documents()}

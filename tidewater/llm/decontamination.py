@@ -3,14 +3,14 @@
 Texts are reduced to templates: numbers, capitalised names inside sentences and units behind numbers
 become typed placeholders, the other words are lower-cased. Windows of template words are joined by
 hash. A question whose numbers or names were exchanged still matches; the pairs of exchanged values
-must then be consistent: one value of the question always stands for the same value in the document.
+must then be consistent: within an occurrence, one value of the question always stands for the same value.
 Names are told by their capitals, so windows with names are also joined by the plain names. That finds
 copies in other letter case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import once
@@ -22,6 +22,12 @@ NAME, NUMBER, UNIT, POINT = "\ue000", "\ue001", "\ue002", "\ue003"
 NOT_A_WORD = f"[^\\p{{L}}\\p{{M}}\\p{{N}}{NAME}-{POINT}]+"
 # Benchmarks with up to so many windows are broadcast (some 100 MB); larger ones are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
+# Words added or dropped at one place of an occurrence.
+REACH = 2
+# Every value of the item stands for one value of the document; two may become the same.
+CONSISTENT = "size(array_distinct(transform({0}, p -> p.old))) = size({0})"
+NOTHING = ("struct(cast(array() as array<int>) as found, cast(null as bigint) as first_word, "
+           "cast(array() as array<struct<old:string,new:string>>) as swaps, false as reworded)")
 
 
 def _words(text: Column) -> Column:
@@ -61,7 +67,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, min_s
     """Pairs of a document and a benchmark item whose text it holds.
 
     A pair is reported when at least ``min_share`` of the item's windows of ``width`` template words occur
-    in the document with consistent placeholders. Items with fewer words are searched by one window of
+    in the document with consistent placeholders. An occurrence that contradicts itself doesn't count, and leaves others
+    in the same document untouched. Items with fewer words are searched by one window of
     their own length. Returns doc_id, item_id, share (of the item's windows), first_word and
     reworded (whether numbers or names differ). Null and empty texts hold nothing and match nothing; repeated rows count
     once. Other columns play no part.
@@ -73,35 +80,49 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, min_s
     parts, sought = [], []
     for n in sorted(widths):
         has = F.size("typed") >= width if n == width else F.size("typed") == n
-        sought.append(items.filter(has).select("item_id", (F.size("typed") - (n - 1)).alias("places"), F.explode(_windows(n)).alias("w")))
+        sought.append(items.filter(has).select("item_id", "typed", (F.size("typed") - (n - 1)).alias("places"), F.explode(_windows(n)).alias("w"))
+                      .withColumn("typed", F.slice("typed", F.col("w.place") + 1, n)))
         parts.append(_windows(n))
     if not parts:
         return documents.select("doc_id").limit(0).selectExpr("doc_id", "0L as item_id", "0D as share", "0L as first_word", "false as reworded")
     asked = sought[0]
     for more in sought[1:]:
         asked = asked.unionByName(more)
-    asked = asked.select("item_id", "places", "w.place", F.xxhash64("w.gram").alias("hash"), F.col("w.gram").alias("asked"), F.col("w.words").alias("asked_words"))
+    asked = asked.select("item_id", "places", "w.place", F.xxhash64("w.gram").alias("hash"), F.col("w.gram").alias("asked"), F.col("w.words").alias("asked_words"),
+                         F.expr(f"zip_with(typed, w.words, (t, r) -> if(t between '{NAME}' and '{UNIT}', concat(t, r), null))").alias("values"))
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     seen = docs.select("doc_id", F.explode(F.array(*parts)).alias("of_width")) if len(parts) > 1 else docs.select("doc_id", parts[0].alias("of_width"))
     seen = seen.select("doc_id", F.explode("of_width").alias("w")).withColumn("hash", F.xxhash64("w.gram"))
     hits = seen.join(asked, (seen["hash"] == asked["hash"]) & (F.col("w.gram") == F.col("asked")))
     # A window without placeholders was met by its plain words, so they are the same on both sides.
-    hits = hits.select("doc_id", "item_id", "places", "place", F.col("w.place").alias("pos"), "asked_words", F.coalesce("w.words", "asked_words").alias("words"))
-    # One row for each window of the item: where the document has it several times, an unchanged one, then the first.
-    placed = hits.groupBy("doc_id", "item_id", "places", "place").agg(
-        F.min_by(F.struct("pos", "words", "asked_words"),
-                 F.struct(F.coalesce(F.col("words") != F.col("asked_words"), F.lit(False)), "pos")).alias("hit"))
-    swaps = F.expr("filter(arrays_zip(hit.asked_words, hit.words), p -> p.asked_words is not null)")
-    pairs = placed.groupBy("doc_id", "item_id", "places").agg(
-        F.count(F.lit(1)).alias("found"), F.min("hit.pos").cast("long").alias("first_word"),
+    hits = hits.select("doc_id", "item_id", "places", "place", F.col("w.place").alias("pos"), "values", F.coalesce("w.words", "asked_words").alias("words"))
+    # Hits of one occurrence lie on the same or neighbouring offsets between document and item.
+    pair = ["doc_id", "item_id", "places"]
+    by_offset = Window.partitionBy(*pair).orderBy("offset")
+    apart = F.coalesce(F.col("offset") - F.lag("offset").over(by_offset) > REACH, F.lit(True)).cast("int")
+    hits = (hits.withColumn("offset", F.col("pos") - F.col("place")).withColumn("apart", apart)
+            .withColumn("occurrence", F.sum("apart").over(by_offset)).withColumn("votes", F.count(F.lit(1)).over(Window.partitionBy(*pair, "offset"))))
+    # One row for each window of the item in an occurrence: the one on the offset with most hits.
+    placed = hits.groupBy(*pair, "occurrence", "place").agg(
+        F.min_by(F.struct("pos", "words", "values"), F.struct(-F.col("votes"), "offset")).alias("hit"))
+    swaps = F.expr("transform(filter(arrays_zip(hit.values, hit.words), p -> p.values is not null), p -> struct(p.values as old, p.words as new))")
+    occurrences = placed.groupBy(*pair, "occurrence").agg(
+        F.collect_set("place").alias("found"), F.min("hit.pos").cast("long").alias("first_word"),
         F.array_distinct(F.flatten(F.collect_list(swaps))).alias("swaps"))
-    # Consistent: as many different values on either side as there are different pairs.
-    different = F.size("swaps")
-    one_to_one = (F.size(F.array_distinct("swaps.asked_words")) == different) & (F.size(F.array_distinct("swaps.words")) == different)
-    return pairs.filter((F.col("found") >= F.col("places") * min_share) & one_to_one).select(
-        "doc_id", "item_id", (F.col("found") / F.col("places")).alias("share"), "first_word",
-        F.expr("exists(swaps, p -> p.asked_words != p.words)").alias("reworded"))
+    occurrences = occurrences.withColumn("reworded", F.expr("exists(swaps, p -> substring(p.old, 2) != p.new)")).filter(F.expr(CONSISTENT.format("swaps")))
+    # Parts of an item count together as far as they agree, beginning with the largest part or with the unchanged ones.
+    part = lambda *order: F.sort_array(F.collect_list(F.struct(*order, "first_word", "found", "swaps", "reworded")))
+    size = (-F.size("found")).alias("size")
+    joined = "array_union(a.swaps, o.swaps)"
+    together = lambda parts: F.expr(
+        f"aggregate({parts}, {NOTHING}, (a, o) -> if({CONSISTENT.format(joined)}, struct(array_union(a.found, o.found) as found, "
+        f"least(a.first_word, o.first_word) as first_word, {joined} as swaps, a.reworded or o.reworded as reworded), a))")
+    pairs = occurrences.groupBy(*pair).agg(part(size).alias("largest"), part(F.col("reworded").alias("later"), size).alias("unchanged"))
+    pairs = pairs.select(*pair, together("unchanged").alias("a"), together("largest").alias("b"))
+    pairs = pairs.select(*pair, F.when(F.size("a.found") >= F.size("b.found"), F.col("a")).otherwise(F.col("b")).alias("best"))
+    return pairs.filter(F.size("best.found") >= F.col("places") * min_share).select(
+        "doc_id", "item_id", (F.size("best.found") / F.col("places")).alias("share"), "best.first_word", "best.reworded")
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, min_share: float = 0.5) -> DataFrame:
