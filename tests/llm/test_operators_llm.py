@@ -177,6 +177,19 @@ def test_neighbours_have_high_recall(spark):
     assert graph_search.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_among_many_copies_have_the_smallest_ids(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[rng.permutation(1500)[:700]] = vectors[7]
+    copies = np.flatnonzero((vectors == vectors[7]).all(axis=1)).tolist()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = [copies[0], copies[5], copies[-1]]
+    found = graph_search.nearest_neighbours(table, table.filter(F.col("vec_id").isin(asked)), shard_rows=800).collect()
+    for q in asked:
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == [i for i in copies if i != q][:20]
+
+
 def test_languages_are_told_apart_on_held_out_text(documents, no_documents):
     rng = random.Random(4)
     text = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(40))

@@ -3,6 +3,7 @@
 The vectors are dealt into shards of bounded size. Each shard has a hierarchical navigable small-world graph:
 every layer holds a sixteenth of the one below, and a search walks down from the top. Neighbours are kept in
 one flat integer array for each layer. All queries visit all shards, in blocks, and the shards' results are merged.
+Identical vectors are one node, so that copies neither crowd out other neighbours nor depend on the walk.
 """
 
 from __future__ import annotations
@@ -141,12 +142,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _copies(vectors: DataFrame, most: int) -> DataFrame:
+    """Groups of identical vectors: the smallest vec_id, and the ``most`` smallest as ``ids``."""
+    # 128 bits of hash stand for the vector. Large groups are cut down in parts first.
+    rows = vectors.select("vec_id", F.xxhash64("embedding").alias("same"), F.xxhash64(F.lit("more"), "embedding").alias("more"),
+                          F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("part"))
+    for group in (["same", "more", "part"], ["same", "more"]):
+        rows = rows.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("vec_id"))).filter(F.col("n") <= most)
+    ids = rows.groupBy("same", "more").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    return ids.select(F.col("ids")[0].alias("vec_id"), "ids")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the ``k`` nearest found among ``vectors``, equal ids excepted.
 
     Both tables have vec_id and embedding. ``score`` is the inner product in double precision; ties go to the smaller
     vec_id. Null ids, and vectors that are null, zero, of a rarer length, or hold null or non-finite components take no
-    part. Of rows with one vec_id the one with the smallest embedding counts. ``k`` is at most the search breadth of 128.
+    part. Of rows with one vec_id the one with the smallest embedding counts. ``k`` is less than the search breadth of 128.
     """
     whole = F.expr("vec_id is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     single = lambda df: df.filter(whole).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding"))
@@ -154,12 +166,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     size = vectors.agg(F.count(F.lit(1)).alias("rows"), F.mode(F.size("embedding"), True).alias("length")).first()
     shards = max(1, -(-size["rows"] // shard_rows))
     fits = F.size("embedding") == F.lit(size["length"])
-    dealt = vectors.filter(fits).select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "vec_id", "embedding")
-    asked = queries.filter(fits).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "vec_id", "embedding")
+    # One more than asked for, as the query itself may be among them.
+    vectors = vectors.filter(fits)
+    dealt = vectors.join(_copies(vectors, k + 1), "vec_id").select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "vec_id", "embedding", "ids")
+    asked = queries.filter(fits).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "vec_id", "embedding",
+                                         F.lit(None).cast("array<bigint>").alias("ids"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Shard by shard: first its vectors, then the queries.
-        shard, parts, graph, ids, own = None, [], None, None, None
+        shard, parts, graph, ids, own, copies, held = None, [], None, None, None, None, None
         for batch in batches:
             shard_of, asks = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             cuts = [0, *(np.flatnonzero((shard_of[1:] != shard_of[:-1]) | (asks[1:] != asks[:-1])) + 1).tolist(), len(shard_of)]
@@ -170,26 +185,34 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
                 if shard_of[a] != shard:
                     shard, parts, graph = shard_of[a], [], None
                 if not asks[a]:
-                    parts.append((rows.column(2).to_numpy(), _matrix(rows.column(3))))
+                    count = rows.column(4).value_lengths().to_numpy()
+                    members = np.zeros((len(rows), k + 1), np.int64)
+                    members[np.arange(k + 1) < count[:, None]] = rows.column(4).flatten().to_numpy()
+                    parts.append((rows.column(2).to_numpy(), _matrix(rows.column(3)), members, count))
                     continue
                 if not parts:
                     continue
                 if graph is None:
-                    ids, own = (np.concatenate(x) for x in zip(*parts))
+                    ids, own, copies, held = (np.concatenate(x) for x in zip(*parts))
                     # The order of insertion decides the layers.
                     order = np.random.default_rng(0).permutation(len(ids))
-                    ids, own = ids[order], own[order]
+                    ids, own, copies, held = ids[order], own[order], copies[order], held[order]
                     graph = SmallWorldGraph(own)
                 for at in range(0, len(rows), QUERIES_AT_ONCE):
                     some = rows.slice(at, QUERIES_AT_ONCE)
                     query, vector = some.column(2).to_numpy(), _matrix(some.column(3))
                     near = graph.nearest(vector)
                     score = np.einsum("qkd,qd->qk", own[near], vector)
-                    good = (near >= 0) & (ids[near] != query[:, None])
-                    best = np.lexsort((ids[near], -np.where(good, score, -np.inf)), axis=1)[:, :k]
+                    # The k + 1 best nodes have the k best rows: each has at least one, and one may be the query.
+                    best = np.lexsort((ids[near], -np.where(near >= 0, score, -np.inf)), axis=1)[:, :k + 1]
+                    near, score = np.take_along_axis(near, best, axis=1), np.take_along_axis(score, best, axis=1)
+                    found = copies[near]
+                    good = (near >= 0)[:, :, None] & (np.arange(k + 1) < held[near][:, :, None]) & (found != query[:, None, None])
+                    found, good, score = (x.reshape(len(query), -1) for x in (found, good, np.broadcast_to(score[:, :, None], found.shape)))
+                    best = np.lexsort((found, -np.where(good, score, -np.inf)), axis=1)[:, :k]
                     good = np.take_along_axis(good, best, axis=1)
                     pick = lambda x: np.take_along_axis(x, best, axis=1)[good]
-                    yield pa.record_batch([pa.array(np.repeat(query, good.sum(axis=1))), pa.array(pick(ids[near])), pa.array(pick(score))],
+                    yield pa.record_batch([pa.array(np.repeat(query, good.sum(axis=1))), pa.array(pick(found)), pa.array(pick(score))],
                                           names=["query_id", "vec_id", "score"])
 
     found = (dealt.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", "vec_id")
