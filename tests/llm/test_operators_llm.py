@@ -66,29 +66,38 @@ def test_line_dedup_keeps_repeated_lines_in_the_largest_id(documents, no_documen
     assert line_dedup.drop_repeated_lines(no_documents).count() == 0
 
 
-def walked(keys: list[int], nodes: list[tuple[int, int]], room: dict[int, int], total: int) -> dict[int, int]:
-    """Rows that fill each virtual node when all walk clockwise to the first one with room."""
-    filled = dict.fromkeys(room, 0)
+def walked(keys: list[int], nodes: list[tuple[int, int]], room: list[int]) -> list[int]:
+    """Rows in each shard when all go home first, and those that find it full then walk clockwise to the next one with room."""
+    filled, late = [0] * len(room), []
     for cell in keys:
         start = next((i for i, (c, _) in enumerate(nodes) if c >= cell), 0)
-        i = next(k % len(nodes) for k in range(start, start + len(nodes)) if filled[k % len(nodes)] < room[k % len(nodes)])
-        filled[i] += 1
+        if filled[nodes[start][1]] < room[nodes[start][1]]:
+            filled[nodes[start][1]] += 1
+        else:
+            late.append(start)
+    for start in late:
+        filled[next(s for k in range(len(nodes)) for s in [nodes[(start + k) % len(nodes)][1]] if filled[s] < room[s])] += 1
     return filled
 
 
-def test_ring_overflow_equals_walking(spark):
+@pytest.mark.parametrize("slack", [0.0, 0.1, 0.3])
+def test_ring_overflow_equals_walking(spark, slack):
     rng = random.Random(1)
     counts = [(rng.randrange(1 << ring_sharding.RING_BITS), rng.randint(1, 9)) for _ in range(60)]
     counts = sorted(dict(counts).items())
-    total, shards, copies, slack = sum(n for _, n in counts), 3, 4, 0.3
+    total, shards, copies = sum(n for _, n in counts), 5, 4
     plan = ring_sharding.ring_plan(spark.createDataFrame(counts, "cell long, n long"), shards, copies, slack).collect()
-    nodes, _ = ring_sharding._virtual_nodes(spark, F.lit(total), shards, copies, slack)
-    ring = [(r.cell, r.shard, r.replica) for r in nodes.orderBy("cell", "shard", "replica").collect()]
-    whole = -int(-total * (1 + slack) // shards)
-    room = {i: whole // copies + (replica < whole % copies) for i, (_, _, replica) in enumerate(ring)}
-    filled = walked([c for c, n in counts for _ in range(n)], [(c, s) for c, s, _ in ring], room, total)
-    expected = [sum(filled[i] for i, (_, s, _) in enumerate(ring) if s == shard) for shard in range(shards)]
+    room = [-int(-total * (1 + slack) // shards)] * shards if slack else [total // shards + (s < total % shards) for s in range(shards)]
+    expected = walked([c for c, n in counts for _ in range(n)], ring_sharding._virtual_nodes(spark, shards, copies), room)
     assert [sum(r.to_index - r.from_index for r in plan if r.shard == shard) for shard in range(shards)] == expected
+    assert sorted((r.cell, i) for r in plan for i in range(r.from_index, r.to_index)) == [(c, i) for c, n in counts for i in range(n)]
+
+
+def test_few_rows_move_to_other_shards_when_one_is_added(spark):
+    rows = spark.range(50_000)
+    before, after = (ring_sharding.assign_shards(rows, "id", n).select("id", F.col("shard").alias(f"of_{n}")) for n in (24, 25))
+    moved = before.join(after, "id").filter("of_24 != of_25").count()
+    assert moved < 0.2 * 50_000
 
 
 def test_shards_are_even_and_slots_gapless(documents, no_documents):

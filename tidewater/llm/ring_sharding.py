@@ -1,16 +1,18 @@
 """Shard assignment on a consistent-hash ring with virtual nodes and bounded loads.
 
-Every shard owns many virtual nodes on a hash ring; a row belongs to the next virtual node
-clockwise from the hash of its key. No virtual node takes more than its capacity: rows that find
-it full continue clockwise to the next one with room. The usual description handles rows one
-after another. Here the same first-come-first-served overflow is computed in closed form: with
-rows numbered around the ring, the place of a row is its number plus the largest surplus of
-capacity met so far, which is a running maximum over the virtual nodes. Only counts per ring cell
-(a constant number) are needed for that, so no task ever walks the rows in sequence.
+Every shard owns many virtual nodes on a hash ring; a row's home is the shard of the next virtual node
+clockwise from the hash of its key. Rows stay at home while their shard has room. Only the surplus
+continues clockwise, to the next virtual node whose shard has room left. So few rows move when the table or
+the number of shards changes. All this is decided on counts per ring cell (a constant number); no task
+ever walks the rows in sequence.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from math import ceil
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,68 +25,59 @@ def _cell(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 64 - RING_BITS)
 
 
-def _virtual_nodes(spark: SparkSession, rows: Column, shards: int, virtual_nodes: int, slack: float) -> tuple[DataFrame, Column]:
-    """The ring's virtual nodes (cell, shard, replica), and the capacity of one given the row total."""
-    nodes = (spark.range(shards * virtual_nodes, numPartitions=1)
-             .select((F.col("id") % shards).cast("int").alias("shard"), F.floor(F.col("id") / shards).alias("replica"))
-             .withColumn("cell", _cell(F.lit("virtual node"), F.col("shard"), F.col("replica"))))
+def _virtual_nodes(spark: SparkSession, shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
+    """Cell and shard of the virtual nodes, clockwise."""
+    nodes = spark.range(shards * virtual_nodes, numPartitions=1).select(
+        (F.col("id") % shards).cast("int").alias("shard"), F.floor(F.col("id") / shards).alias("replica"))
+    return sorted((r[0], r[1]) for r in nodes.select(_cell(F.lit("virtual node"), F.col("shard"), F.col("replica")), "shard").collect())
+
+
+def _capacities(total: int, shards: int, slack: float) -> list[int]:
     if slack:
-        whole = F.ceil(rows * F.lit(1.0 + slack) / shards)
-    else:
-        whole = F.floor(rows / shards) + (F.col("shard") < rows % shards).cast("long")
-    return nodes, F.floor(whole / virtual_nodes) + (F.col("replica") < whole % virtual_nodes).cast("long")
+        return [max(ceil(total * (1 + slack) / shards), -(-total // shards))] * shards
+    return [total // shards + (shard < total % shards) for shard in range(shards)]
 
 
 def ring_plan(cell_counts: DataFrame, shards: int, virtual_nodes: int = VIRTUAL_NODES, slack: float = 0.0) -> DataFrame:
     """Which rows of each ring cell go to which shard and slot.
 
-    ``cell_counts`` has (cell, n). Returns (cell, from_index, to_index, shard, slot): rows
-    numbered ``from_index <= i < to_index`` in ``cell`` take the slots from ``slot`` on in
-    ``shard``. All inputs and outputs here have at most 2**RING_BITS + 2 * shards * virtual_nodes
-    rows, whatever the number of documents.
+    ``cell_counts`` has (cell, n), at most 2**RING_BITS rows whatever the number of documents. Returns (cell,
+    from_index, to_index, shard, slot): rows numbered ``from_index <= i < to_index`` in ``cell`` take the
+    slots from ``slot`` on in ``shard``.
     """
-    spark = cell_counts.sparkSession
-    nodes, capacity = _virtual_nodes(spark, F.col("total"), shards, virtual_nodes, slack)
-    everything = Window.partitionBy(F.lit(0))
-    # Virtual nodes and cells on one ring; at equal positions the cell comes first, so that it meets the node.
-    ring = (cell_counts.select("cell", "n", F.lit(None).cast("int").alias("shard"), F.lit(None).cast("long").alias("replica"))
-            .unionByName(nodes.select("cell", F.lit(0).cast("long").alias("n"), "shard", "replica"))
-            .withColumn("total", F.sum("n").over(everything))
-            .withColumn("capacity", F.when(F.col("shard").isNotNull(), capacity).otherwise(F.lit(0))))
-    place = [F.col("cell"), F.col("shard").asc_nulls_first(), F.col("replica")]
-    up_to = everything.orderBy(*place).rowsBetween(Window.unboundedPreceding, 0)
-    # The ring is opened behind the node that nobody overflows: where rows less capacity is smallest.
-    ring = (ring.withColumn("turn", F.row_number().over(everything.orderBy(*place)))
-            .withColumn("excess", F.sum(F.col("n") - F.col("capacity")).over(up_to)))
-    quiet = F.min(F.when(F.col("shard").isNotNull(), F.struct("excess", "turn"))).over(everything)["turn"]
-    ring = (ring.withColumn("quiet", quiet)
-            .withColumn("step", F.struct((F.col("turn") <= F.col("quiet")).alias("later"), F.col("turn"))))
-    before = everything.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    ring = (ring.withColumn("rows_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-            .withColumn("room_before", F.coalesce(F.sum("capacity").over(before), F.lit(0))))
-    # Rows of a cell belong to the next node, whose room starts at the room before the cell. They are served
-    # at their number plus the largest lead of room over rows up to here.
-    lead = F.max(F.when(F.col("n") > 0, F.col("room_before") - F.col("rows_before"))).over(
-        everything.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
-    ring = ring.withColumn("start", F.col("rows_before") + F.greatest(lead, F.lit(0)))
-    # Cut the line of places wherever a cell's rows or a node's room begin.
-    cells = ring.filter("n > 0").select(F.col("start").alias("at"), F.struct("cell", "start", "n").alias("rows"),
-                                        F.lit(None).cast("struct<shard:int>").alias("node"))
-    rooms = ring.filter("capacity > 0").select(F.col("room_before").alias("at"),
-                                               F.lit(None).cast("struct<cell:bigint,start:bigint,n:bigint>").alias("rows"),
-                                               F.struct("shard").alias("node"))
-    line = everything.orderBy("at")
-    cuts = (cells.unionByName(rooms).groupBy("at").agg(F.max("rows").alias("rows"), F.max("node").alias("node"))
-            .withColumn("rows", F.last("rows", ignorenulls=True).over(line))
-            .withColumn("node", F.last("node", ignorenulls=True).over(line))
-            .withColumn("next", F.lead("at").over(line)))
-    end = F.col("rows.start") + F.col("rows.n")
-    parts = (cuts.withColumn("to", F.least(F.coalesce("next", end), end)).filter(F.col("to") > F.col("at"))
-             .select(F.col("rows.cell").alias("cell"), (F.col("at") - F.col("rows.start")).alias("from_index"),
-                     (F.col("to") - F.col("rows.start")).alias("to_index"), F.col("node.shard").alias("shard"), "at"))
-    filled = Window.partitionBy("shard").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.select("cell", "from_index", "to_index", "shard",
-                        F.coalesce(F.sum(F.col("to_index") - F.col("from_index")).over(filled), F.lit(0)).alias("slot"))
+    counts = sorted((r["cell"], r["n"]) for r in cell_counts.select("cell", "n").collect())
+    nodes = _virtual_nodes(cell_counts.sparkSession, shards, virtual_nodes)
+    cells, owners = [c for c, _ in nodes], [s for _, s in nodes]
+    room, filled = _capacities(sum(n for _, n in counts), shards, slack), [0] * shards
+    parts, surplus = [], []
+
+    def place(cell: int, start: int, end: int, shard: int) -> int:
+        """Put rows from ``start`` on into the shard, as many as fit; returns where the rest starts."""
+        stop = min(end, start + room[shard] - filled[shard])
+        if stop > start:
+            parts.append((cell, start, stop, shard, filled[shard]))
+            filled[shard] += stop - start
+        return stop
+
+    for cell, n in counts:
+        home = bisect_left(cells, cell) % len(nodes)
+        rest = place(cell, 0, n, owners[home])
+        if rest < n:
+            surplus.append((home, cell, rest, n))
+    onward = list(range(len(nodes)))  # from nodes of full shards to later ones
+    for node, cell, start, end in surplus:
+        while start < end:
+            passed = []
+            while onward[node] != node or filled[owners[node]] == room[owners[node]]:
+                passed.append(node)
+                node = onward[node] if onward[node] != node else (node + 1) % len(nodes)
+            for full in passed:
+                onward[full] = node
+            start = place(cell, start, end, owners[node])
+    columns = list(zip(*parts)) or [()] * 5
+    return cell_counts.sparkSession.createDataFrame(pa.table(
+        {name: pa.array(column, pa.int64()) for name, column in zip(("cell", "from_index", "to_index", "shard", "slot"), columns)}
+    )).withColumn("shard", F.col("shard").cast("int"))
 
 
 def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = VIRTUAL_NODES,
@@ -103,7 +96,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = V
     plan = ring_plan(held.groupBy("cell").agg(F.count(F.lit(1)).alias("n")), shards, virtual_nodes, slack)
     in_cell = Window.partitionBy("cell").orderBy("position", "row")
     numbered = held.withColumn("index", F.row_number().over(in_cell) - 1).alias("r")
-    plan = F.broadcast(plan).alias("p")  # at most 2**RING_BITS + 2 * shards * virtual_nodes rows
+    plan = F.broadcast(plan).alias("p")  # at most 2**RING_BITS rows, and one more for each time that a shard fills up
     met = (F.col("r.cell") == F.col("p.cell")) & (F.col("index") >= F.col("from_index")) & (F.col("index") < F.col("to_index"))
     return numbered.join(plan, met).select("row.*", "shard", (F.col("slot") + F.col("index") - F.col("from_index")).alias("slot"))
 
