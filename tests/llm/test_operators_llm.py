@@ -118,6 +118,16 @@ def test_license_phrases_and_notices(spark, no_documents):
     assert license_scan.scan_licenses(no_documents).count() == 0
 
 
+def test_license_file_headers(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\n"
+              "the Free Software Foundation, either version 2 of the License, or (at your option) any later version.")
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file"
+    texts = {header: "gpl-2", header.replace("version 2", "version 3"): "gpl-3", header.replace("published", "issued"): "gpl-2", header.replace("either ", ""): "gpl-2",
+             header.replace("General", "Lesser General"): "lgpl", header.replace("General", "Affero General"): "", mpl: "mpl-2", mpl.replace("copy", "text"): "mpl-2"}
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found)] == list(texts.values())
+
+
 def test_leaks_are_found_with_exchanged_values_only_if_consistent(spark, no_documents):
     item = "The farmer sold 12 apples to the baker, then Anna bought 12 more apples and paid 5 dollars for all of them."
     swapped = item.replace("12", "40").replace("Anna", "Maria").replace("5", "9")

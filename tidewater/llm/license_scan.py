@@ -16,7 +16,8 @@ from tidewater.llm.text import ascii_lower, once
 GRAM = 3
 # Short phrases whose every exact occurrence counts, with their labels.
 PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
-# Wording of well-known public licenses; most of it has to be present.
+# Wording of well-known public licenses; most of it has to be present. The triple that begins at a word with a star
+# can't be missing: it tells licenses and versions with nearly the same wording apart.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
@@ -24,8 +25,13 @@ NOTICES = [
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("gpl-2", "gnu general public license version 2"),
     ("gpl-3", "gnu general public license version 3"),
+    ("gpl-2", "*gnu general public license as published by the free software foundation either *version 2 of the license"),
+    ("gpl-3", "*gnu general public license as published by the free software foundation either *version 3 of the license"),
     ("lgpl", "gnu lesser general public license"),
+    ("lgpl", "*gnu lesser general public license as published by the free software foundation either version"),
     ("mpl-2", "mozilla public license version 2"),
+    ("mpl-2", "mozilla public license v 2 0"),
+    ("mpl-2", "subject to the terms of the *mozilla public license *v 2 0 if a copy of the mpl was not distributed with this file"),
     ("cc-by-sa", "cc by sa"),
     ("cc-by", "creative commons attribution"),
 ]
@@ -33,10 +39,10 @@ NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _templates(spark: SparkSession, phrases: list, notices: list) -> DataFrame:
-    rows = [(t, label, base, i, n - GRAM + 1, " ".join(words[i:i + GRAM]))
+    rows = [(t, label, base, i, n - GRAM + 1, " ".join(words[i:i + GRAM]).replace("*", ""), [k for k, word in enumerate(words) if word[0] == "*"])
             for t, (label, base, words) in enumerate([(k, True, v.split()) for k, v in phrases] + [(k, False, v.split()) for k, v in notices])
             for n in [len(words)] for i in range(n - GRAM + 1)]
-    return spark.createDataFrame(rows, "template int, label string, base boolean, place int, places int, template_gram string")
+    return spark.createDataFrame(rows, "template int, label string, base boolean, place int, places int, template_gram string, needed array<int>")
 
 
 def scan_licenses(documents: DataFrame, phrases: list = PHRASES, notices: list = NOTICES, min_cover: float = 0.8,
@@ -45,7 +51,7 @@ def scan_licenses(documents: DataFrame, phrases: list = PHRASES, notices: list =
 
     ``phrases`` and ``notices`` are (label, words) pairs of at least three lower-case words. A phrase
     counts where its words stand consecutively. A notice counts where at least ``min_cover`` of its
-    triples lie on diagonals at most ``reach`` apart. Returns doc_id, n_words, spans (array of label, first_word,
+    triples, and all that begin at a word with a star, lie on diagonals at most ``reach`` apart. Returns doc_id, n_words, spans (array of label, first_word,
     cover, base), and the figures derived from it: n_base, first_word, last_word, base_labels, labels, score (the
     best cover, 0 without any). Null and empty texts have no words. Rows equal in doc_id and text give one row.
     """
@@ -61,15 +67,16 @@ def scan_licenses(documents: DataFrame, phrases: list = PHRASES, notices: list =
     # The first triple of every document stays in any case and carries its word count.
     hits = grams.join(templates, same, "left").filter("template is not null or pos is null or pos = 0")
     document = ["doc_id", "digest", "n_words"]
-    diagonals = hits.groupBy(*document, "template", "label", "base", "places", (F.col("pos") - F.col("place")).alias("diagonal")).agg(
+    diagonals = hits.groupBy(*document, "template", "label", "base", "places", "needed", (F.col("pos") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("seen"))
     ordered = Window.partitionBy(*document, "template").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(ordered) > reach) | F.col("base")
     bands = diagonals.withColumn("band", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(ordered))
-    cover = F.size(F.array_distinct(F.flatten(F.collect_list("seen")))) / F.col("places")
-    spans = (bands.groupBy(*document, "template", "label", "base", "places", "band")
-             .agg(F.min("diagonal").alias("first_word"), cover.alias("cover")))
-    found = F.col("template").isNotNull() & (F.col("cover") >= F.when(F.col("base"), 1.0).otherwise(min_cover))
+    places = F.array_distinct(F.flatten(F.collect_list("seen")))
+    spans = (bands.groupBy(*document, "template", "label", "base", "places", "needed", "band")
+             .agg(F.min("diagonal").alias("first_word"), (F.size(places) / F.col("places")).alias("cover"),
+                  (F.size(F.array_except("needed", places)) == 0).alias("decided")))
+    found = F.col("template").isNotNull() & F.col("decided") & (F.col("cover") >= F.when(F.col("base"), 1.0).otherwise(min_cover))
     span = F.struct("first_word", "label", "cover", "base")
     base = found & F.col("base")
     return spans.groupBy(*document).agg(
