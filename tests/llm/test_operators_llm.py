@@ -230,7 +230,7 @@ def test_toxic_words_are_found_in_held_out_text(documents, no_documents):
         w[rng.randrange(150)] = rng.choice(["zorkish", "wugface"]) if toxic else "kindly"
         return " ".join(w)
     labels = [i % 2 for i in range(300)]
-    model = toxicity.ToxicityModel.fit([text(y) for y in labels], labels, rounds=3, steps=40)
+    model = toxicity.ToxicityModel.fit(toxicity.Sample.of([text(y) for y in labels], labels), rounds=3, steps=40)
     truth = np.array([i % 2 for i in range(80)])
     assert ((model.scores([text(y) for y in truth]) >= 0.5) == truth).mean() >= 0.95
     scored = toxicity.score_toxicity(documents, model)

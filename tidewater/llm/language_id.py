@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.recurrent import Adam, cell_gradients, run_cell, start_weights
+from tidewater.llm.samples import labelled_ids, spread_over
 
 HIDDEN = 8
 # Bytes in a block.
 BLOCK = 96
 # Blocks that a worker scores at once.
 BLOCKS_AT_ONCE = 1536
-# Bound on the labelled rows that the network is fitted on, for each language.
-SAMPLE_ROWS = 600
+# Bounds on the training sample: rows of each language, about, and pieces of a text, which are spread over all of it.
+SAMPLE_ROWS, PIECES, PIECE_CHARS = 600, 8, 500
 UNKNOWN = "und"
 
 
@@ -109,23 +110,11 @@ class ByteTagger:
         return total / np.maximum(lengths, 1)[:, None]
 
 
-def labelled_sample(documents: DataFrame, label: str, rows: int = SAMPLE_ROWS, bytes_each: int = 4000) -> list:
-    """(text, label) of at most ``rows`` rows for each label: those with the smallest hashes of their ids.
-
-    The rows are a bounded training sample, of which at most the first ``bytes_each`` characters are read.
-    """
-    labels = [r[0] for r in documents.filter(F.col(label).isNotNull() & F.col("text").isNotNull()).groupBy(label).count().orderBy(F.desc("count")).limit(200).collect()]
-    parts = None
-    for value in labels:
-        part = (documents.filter((F.col(label) == value) & F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-                .select(F.substring("text", 1, bytes_each).alias("text"), F.col(label).alias("label")))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.collect() if parts is not None else []
-
-
 def fit_language_model(documents: DataFrame, rows: int = SAMPLE_ROWS) -> ByteTagger | None:
     """A model of the languages in ``lang``, learned from ``text`` on a bounded sample; None without labelled text."""
-    sample = sorted((r.label, r.text) for r in labelled_sample(documents, "lang", rows))
+    chosen = labelled_ids(documents.filter("text is not null").select("doc_id", F.col("lang").alias("label")), rows)
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", spread_over(F.col("text"), PIECES, PIECE_CHARS).alias("text"))
+    sample = sorted((r.label, r.text) for r in texts.filter("text is not null").collect())
     return ByteTagger.fit([t for _, t in sample], [label for label, _ in sample]) if sample else None
 
 

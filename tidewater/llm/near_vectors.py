@@ -4,9 +4,9 @@ Cross-polytope hashing: a vector is turned by random signs and fast Hadamard tra
 the hash. Several hashes make a bucket, several buckets a vector's places; next to its own bucket a vector also visits those that it missed narrowly.
 Pairs that meet are compared by 64 sign bits first, then exactly.
 
-A crowd of near copies would meet in all pairs. So vectors that share two hashes more than a bucket needs and lie close around one of them, their
-centre, count as one ball. Angles obey the triangle inequality: mostly it tells from the centres that all members of two balls are linked,
-or none; only where it can't are members compared.
+A crowd of near copies would meet in all pairs. So where many vectors share even two hashes more than a bucket needs, those within half the
+largest angle of their common middle become one ball: they are all linked. Angles obey the triangle inequality, so the middles mostly tell
+whether all members of two balls are linked, or none; only where they can't are members compared.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from math import acos, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.shingles import mix
 from tidewater.llm.text import stored
 from tidewater.operators.graph import connected_components
-from tidewater.operators.joins import fits_broadcast, salted_left_join
+from tidewater.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, salted_left_join
 
 TABLES = 6
 # Buckets visited in each table for each hash after the first. With two hashes, 99.9 % of the pairs at cosine 0.95 meet, with three as many.
@@ -31,6 +31,8 @@ PROBES = 4
 # Differing sign bits of 64 up to which a pair is compared; at cosine 0.95 they are 6 or 7, and more than 18 in one of 20,000 pairs.
 SIGNS = 18
 BROADCAST_VECTORS = 20_000
+# Vectors that make a crowd, members that its middle is taken from, and crowds that a vector may join.
+CROWD, MIDDLE_OF, CROWDS = 8, 32, 8
 ROWS_AT_ONCE = 10_000
 ROUNDING = 1e-7
 
@@ -104,41 +106,53 @@ def _angle(a: str, b: str) -> Column:
     return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot / lengths)))
 
 
-def _in_balls(vectors: DataFrame, hashes: int, radius: float) -> DataFrame:
-    """``vectors`` (vec_id, embedding) with ``centre`` and ``off``, the angle to it. Vectors without near copies are their own centres."""
+def _beside(left: DataFrame, right: DataFrame, limit: int) -> DataFrame:
+    """Rows of ``left`` and ``right`` with the same ``crowd``, also where one crowd holds much of ``left``."""
+    right = right.withColumnRenamed("crowd", "of")
+    joined = left.join(F.broadcast(right), left["crowd"] == right["of"]) if fits_broadcast(right, limit) else salted_left_join(left, right, "crowd", "of")
+    return joined.filter("of is not null").drop("of")
+
+
+def _in_balls(vectors: DataFrame, hashes: int, radius: float) -> tuple[DataFrame, DataFrame]:
+    """(vec_id, ball, off) of the vectors in balls of at most ``radius``, with the angle to the middle; and (ball, middle)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, length, rows in _matrices(batches):
-            yield pa.record_batch([ids, pa.array(buckets(rows, length, TABLES, hashes, 1)[:, 0].view(np.int64))], names=["vec_id", "crowd"])
-
-    crowds = stored(vectors.mapInArrow(run, "vec_id long, crowd long"), "vector-crowds")
-    shared = crowds.groupBy("crowd").agg(F.min("vec_id").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    centres = stored(shared.join(vectors, shared["centre"] == vectors["vec_id"]).select(
-        F.col("crowd").alias("of"), "centre", F.col("embedding").alias("middle")), "vector-centres")
-    placed = vectors.join(crowds, "vec_id")
-    joined = (placed.join(F.broadcast(centres), placed["crowd"] == centres["of"], "left") if fits_broadcast(centres, BROADCAST_VECTORS)
-              else salted_left_join(placed, centres, "crowd", "of"))
-    off = F.when(F.col("centre").isNotNull(), _angle("embedding", "middle"))
-    near = F.col("off") <= radius
-    return joined.withColumn("off", off).select("vec_id", "embedding", F.when(near, F.col("centre")).otherwise(F.col("vec_id")).alias("centre"),
-                                                F.when(near & (F.col("centre") != F.col("vec_id")), F.col("off")).otherwise(0.0).alias("off"))
-
-
-def _meeting(centres: DataFrame, hashes: int) -> DataFrame:
-    """(a, b), a < b: pairs of ``centres`` that share a bucket and most sign bits."""
+            found = buckets(rows, length, TABLES, hashes, CROWDS)
+            yield pa.record_batch([ids.take(pa.array(np.repeat(np.arange(len(rows)), CROWDS))), pa.array(found.ravel().view(np.int64)),
+                                   pa.array(np.tile(np.arange(CROWDS) == 0, len(rows)))], names=["vec_id", "crowd", "own"])
+
+    near = stored(vectors.mapInArrow(run, "vec_id long, crowd long, own boolean"), "vector-crowds")
+    crowds = stored(near.filter("own").groupBy("crowd").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= CROWD), "vector-crowd-sizes")
+    members = _beside(near.filter("own"), crowds, BROADCAST_ROW_LIMIT)
+    first = members.withColumn("place", F.row_number().over(Window.partitionBy("crowd").orderBy("vec_id"))).filter(F.col("place") <= MIDDLE_OF)
+    listed = first.join(vectors, "vec_id").groupBy("crowd").agg(F.array_sort(F.collect_list(F.struct("vec_id", "embedding"))).alias("rows"))
+    middle = F.aggregate(F.slice("rows", 2, MIDDLE_OF), F.col("rows")[0]["embedding"], lambda total, row: F.zip_with(total, row["embedding"], lambda x, y: x + y))
+    middles = stored(listed.select("crowd", middle.alias("middle")), "vector-middles")
+    # Each vector joins the largest crowd whose middle is near enough.
+    offers = _beside(near.select("vec_id", "crowd"), crowds, BROADCAST_ROW_LIMIT).join(vectors, "vec_id")
+    offers = _beside(offers, middles, BROADCAST_VECTORS).withColumn("off", _angle("embedding", "middle")).filter(F.col("off") <= radius)
+    joined = stored(offers.groupBy("vec_id").agg(F.max(F.struct("n", "crowd", "off")).alias("best")).select("vec_id", "best.crowd", "best.off"), "vector-balls")
+    names = joined.groupBy("crowd").agg(F.min("vec_id").alias("ball"))
+    return _beside(joined, names, BROADCAST_ROW_LIMIT).select("vec_id", "ball", "off"), names.join(middles, "crowd").select("ball", "middle")
+
+
+def _meeting(placed: DataFrame, hashes: int) -> DataFrame:
+    """(a, b), a < b: the ``centre`` values of which members share a bucket and, for single vectors, most sign bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, length, rows in _matrices(batches):
-            signs = np.packbits(turned(rows, 0)[:, :64] > 0, axis=1).view(np.int64)[:, 0]
+            centre = ids.field("centre")
+            signs = pa.array(np.packbits(turned(rows, 0)[:, :64] > 0, axis=1).view(np.int64)[:, 0], mask=ids.field("in_ball").to_numpy(zero_copy_only=False))
             for table in range(TABLES):
                 found = buckets(rows, length, table, hashes, PROBES * (hashes - 1))
                 probes = found.shape[1]
-                own = np.tile(np.arange(probes) == 0, len(rows))
-                at = np.repeat(np.arange(len(rows)), probes)
-                yield pa.record_batch([ids.take(pa.array(at)), pa.array(found.ravel().view(np.int64)), pa.array(own), pa.array(signs[at])],
+                at = pa.array(np.repeat(np.arange(len(rows)), probes))
+                yield pa.record_batch([centre.take(at), pa.array(found.ravel().view(np.int64)), pa.array(np.tile(np.arange(probes) == 0, len(rows))), signs.take(at)],
                                       names=["id", "bucket", "own", "signs"])
 
-    places = centres.select("vec_id", "embedding").mapInArrow(run, "id long, bucket long, own boolean, signs long")
+    rows = placed.select(F.struct("centre", F.col("off").isNotNull().alias("in_ball")).alias("ids"), "embedding")
+    places = rows.mapInArrow(run, "id long, bucket long, own boolean, signs long").distinct()
     a, b = places.filter("own").alias("a"), places.alias("b")
-    meet = F.expr(f"a.bucket = b.bucket and a.id != b.id and bit_count(a.signs ^ b.signs) <= {SIGNS}")
+    meet = F.expr(f"a.bucket = b.bucket and a.id != b.id and coalesce(bit_count(a.signs ^ b.signs), 0) <= {SIGNS}")
     return a.join(b, meet).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
@@ -160,21 +174,21 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     # As many buckets as vectors, about, so that few strangers meet.
     hashes = max(2, round(log(size["rows"]) / log(2 * max(64, size["length"]))))
-    placed = stored(_in_balls(rows, hashes + 2, limit / 4), "vectors-in-balls")
-    balls = stored(placed.filter("centre != vec_id").groupBy("centre").agg((F.count(F.lit(1)) + 1).alias("members"), F.max("off").alias("radius")), "vector-balls")
-
-    # Pairs of balls: all their members are linked, or none, or they must be compared.
-    pairs = stored(_meeting(placed.filter("centre = vec_id"), hashes), "vector-pairs")
+    members, middles = _in_balls(rows, hashes + 2, limit / 2 - ROUNDING)
+    placed = stored(rows.join(members, "vec_id", "left").select("vec_id", "embedding", F.coalesce("ball", "vec_id").alias("centre"), "off"), "vectors-in-balls")
+    balls = stored(placed.filter("off is not null").groupBy("centre").agg(F.count(F.lit(1)).alias("members"), F.max("off").alias("radius"))
+                   .join(middles.withColumnRenamed("ball", "centre"), "centre"), "vector-ball-sizes")
+    centres = (balls.select("centre", "middle", "members", "radius")
+               .unionByName(placed.filter("off is null").select("centre", F.col("embedding").alias("middle"), F.lit(1).cast("long").alias("members"), F.lit(None).cast("double").alias("radius"))))
+
+    # Pairs of balls or single vectors: all their members are linked, or none, or they must be compared.
+    pairs = stored(_meeting(placed, hashes), "vector-pairs")
     for side in ("a", "b"):
-        own = placed.select(F.col("vec_id").alias(side), F.col("embedding").alias(f"{side}_vector"))
-        of = balls.select(F.col("centre").alias(side), F.col("members").alias(f"{side}_members"), F.col("radius").alias(f"{side}_radius"))
-        pairs = pairs.join(own, side).join(of, side, "left")
-    spread = F.coalesce("a_radius", F.lit(0.0)) + F.coalesce("b_radius", F.lit(0.0))
+        pairs = pairs.join(centres.select(*[F.col(c).alias(side if c == "centre" else f"{side}_{c}") for c in centres.columns]), side)
     single = F.col("a_radius").isNull() & F.col("b_radius").isNull()
-    slack = F.when(single, 0.0).otherwise(spread + ROUNDING)
-    pairs = stored(pairs.withColumn("angle", _angle("a_vector", "b_vector")).filter(F.col("angle") <= limit + slack).select(
-        "a", "b", F.coalesce("a_members", F.lit(1)).alias("a_members"), F.coalesce("b_members", F.lit(1)).alias("b_members"),
-        (F.col("angle") <= limit - slack).alias("sure")), "vector-ball-pairs")
+    slack = F.when(single, 0.0).otherwise(F.coalesce("a_radius", F.lit(0.0)) + F.coalesce("b_radius", F.lit(0.0)) + ROUNDING)
+    pairs = stored(pairs.withColumn("angle", _angle("a_middle", "b_middle")).filter(F.col("angle") <= limit + slack).select(
+        "a", "b", "a_members", "b_members", (F.col("angle") <= limit - slack).alias("sure")), "vector-ball-pairs")
     sure, unsure = pairs.filter("sure"), pairs.filter("not sure")
     member = lambda side: placed.select(F.col("centre").alias(side), F.col("vec_id").alias(f"{side}_id"), F.col("embedding").alias(f"{side}_vector"))
     compared = unsure.join(member("a"), "a").join(member("b"), "b").filter(_angle("a_vector", "b_vector") <= limit)

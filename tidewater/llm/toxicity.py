@@ -10,8 +10,8 @@ that look worst so far, and from the worst-looking windows of clean ones.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidewater.llm.recurrent import Adam, cell_gradients, run_cell, sigmoid, start_weights
+from tidewater.llm.samples import labelled_ids
 
 HIDDEN, DEPTH = 8, 8
 WINDOW, STRIDE = 48, 24
@@ -27,8 +28,8 @@ WINDOW, STRIDE = 48, 24
 WORD_CHARS = 24
 WORD = re.compile(rf"[^\W_]{{1,{WORD_CHARS}}}")
 CHAR_ROWS = 1 << 14
-# Bounds on the training sample: rows of each label, and characters of a sampled text.
-SAMPLE_ROWS, SAMPLE_CHARS = 2500, 20_000
+# Bounds on the training sample: rows of each label, about, and windows of a text, which are spread over all of it.
+SAMPLE_ROWS, SAMPLE_WINDOWS = 2500, 64
 WINDOWS_AT_ONCE = 2048
 
 
@@ -57,6 +58,49 @@ def windows_of(ids: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
 
 
+@dataclass
+class Sample:
+    """Windows (n, WINDOW) of numbers of ``words``, the text that each is from, and the label of each text."""
+
+    words: list[str]
+    windows: np.ndarray
+    owner: np.ndarray
+    truth: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str], labels: list[int]) -> Sample:
+        return cls.joined(pa.table({"label": labels, **sampled_windows(texts)}))
+
+    @classmethod
+    def joined(cls, rows: pa.Table) -> Sample:
+        """From rows (label, words, windows), where windows count within the row's words."""
+        words, windows = (rows.column(c).combine_chunks() for c in ("words", "windows"))
+        coded = words.flatten().dictionary_encode()
+        first = np.cumsum(words.value_lengths().to_numpy()) - words.value_lengths().to_numpy()
+        size = windows.value_lengths().to_numpy()
+        local = windows.flatten().to_numpy()
+        places = np.where(local >= 0, local + np.repeat(first, size), 0)
+        known = coded.indices.to_numpy()
+        numbers = np.where(local >= 0, known[places] if len(known) else 0, -1).astype(np.int32)
+        return cls(coded.dictionary.to_pylist() or ["-"], numbers.reshape(-1, WINDOW), np.repeat(np.arange(len(rows)), size // WINDOW), rows.column("label").to_numpy())
+
+
+def sampled_windows(texts: list[str | None]) -> dict[str, pa.Array]:
+    """The windows of each text, at most ``SAMPLE_WINDOWS`` from start to end, as numbers of the row's different words."""
+    words, windows = [], []
+    for text in texts:
+        found = WORD.findall((text or "").lower())
+        index: dict[str, int] = {}
+        rows = windows_of(np.array([index.setdefault(w, len(index)) for w in found], np.int32))
+        if len(rows) > SAMPLE_WINDOWS:
+            rows = rows[np.linspace(0, len(rows) - 1, SAMPLE_WINDOWS).astype(int)]
+        used, numbers = np.unique(rows, return_inverse=True)
+        names = list(index)
+        words.append([names[i] for i in used if i >= 0])
+        windows.append((numbers.reshape(-1) - int(used[0] < 0)).astype(np.int32))
+    return {"words": pa.array(words, pa.list_(pa.string())), "windows": pa.array(windows, pa.list_(pa.int32()))}
+
+
 class ToxicityModel:
     def __init__(self, vocabulary: dict[str, int], parameters: dict[str, np.ndarray]):
         self.vocabulary, self.parameters = vocabulary, parameters
@@ -120,15 +164,15 @@ class ToxicityModel:
         return np.concatenate([self.forward(vectors, np.ascontiguousarray(windows[k:k + WINDOWS_AT_ONCE].T))[0] for k in range(0, len(windows), WINDOWS_AT_ONCE)])
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], rounds: int = 6, steps: int = 70, batch: int = 128, seed: int = 5) -> ToxicityModel:
+    def fit(cls, sample: Sample, rounds: int = 6, steps: int = 70, batch: int = 128, seed: int = 5) -> ToxicityModel:
         rng = np.random.default_rng(seed)
-        found = [WORD.findall(t.lower()) for t in texts]
-        truth = np.array(labels)
-        share = [Counter(w for ws, y in zip(found, labels) if y == label for w in set(ws)) for label in (0, 1)]
+        words, windows, owner, truth = sample.words, sample.windows, sample.owner, sample.truth
+        # In how many texts of each label a word stands.
+        held = np.unique(owner[:, None] * np.int64(len(words) + 1) + windows + 1)
+        text, word = held // (len(words) + 1), held % (len(words) + 1) - 1
+        share = [np.bincount(word[(word >= 0) & (truth[text] == label)], minlength=len(words)) for label in (0, 1)]
         counts = share[0] + share[1]
-        vocabulary = {w: i + 1 for i, w in enumerate(sorted(w for w, n in counts.items() if n >= 3))}
-        words = list(counts)
-        index = {w: i for i, w in enumerate(words)}
+        vocabulary = {w: i + 1 for i, w in enumerate(sorted(w for w, n in zip(words, counts.tolist()) if n >= 3))}
         p = {f"{part}_{way}": start_weights(rng, *shape) for way in "fb" for part, shape in (("in", (3 * HIDDEN, DEPTH)), ("re", (3 * HIDDEN, HIDDEN)))}
         p |= {f"start_{way}": np.zeros((3 * HIDDEN, 1), np.float32) for way in "fb"}
         p |= {"attention": start_weights(rng, 1, 2 * HIDDEN), "out": start_weights(rng, 1, 2 * HIDDEN), "bias": np.zeros(1, np.float32)}
@@ -136,15 +180,12 @@ class ToxicityModel:
         p["char"][0] = 0
         # Words start with how much more often toxic texts have them.
         n = [max(1, int((truth == label).sum())) for label in (0, 1)]
-        odds = np.array([np.log((share[1][w] + 0.5) / n[1]) - np.log((share[0][w] + 0.5) / n[0]) for w in words], np.float32)
-        odds[np.array([counts[w] for w in words]) < 3] = 0
-        for w, i in vocabulary.items():
-            p["word"][i, 0] = np.clip(odds[index[w]], -2, 4) / 2
-        model = cls(vocabulary, p)
+        odds = (np.log((share[1] + 0.5) / n[1]) - np.log((share[0] + 0.5) / n[0])).astype(np.float32)
+        odds[counts < 3] = 0
         own = np.array([vocabulary.get(w, 0) for w in words], np.int32)
+        p["word"][own, 0] = np.where(own > 0, np.clip(odds, -2, 4) / 2, 0)
+        model = cls(vocabulary, p)
         chars = char_features(words)
-        split = [windows_of(np.array([index[w] for w in ws], np.int32)) for ws in found]
-        windows, owner = np.concatenate(split), np.repeat(np.arange(len(texts)), [len(s) for s in split])
         looks = np.where(windows >= 0, np.maximum(odds[windows], 0), 0).max(axis=1)
         adam = Adam(p, 0.01)
         for turn in range(rounds):
@@ -177,12 +218,22 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
-    """A model learned from at most ``rows`` toxic and as many clean rows (smallest hashes of their ids); None without both."""
-    known = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(labels.select("doc_id", "toxic"), "doc_id").filter("text is not null")
-    sample = [r for value in (0, 1) for r in known.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).collect()]
-    if len({r.toxic for r in sample}) < 2:
+    """A model learned from about ``rows`` toxic and as many clean rows, chosen by a hash of their ids; None without both."""
+    # Ids and labels choose the sample; only its texts are moved, as windows.
+    known = documents.select("doc_id").join(labels.select("doc_id", F.col("toxic").alias("label")).filter("toxic in (0, 1)"), "doc_id")
+    chosen = documents.select("doc_id", "text").join(F.broadcast(labelled_ids(known, rows)), "doc_id").select("doc_id", "label", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                found = sampled_windows(part.column(2).to_pylist())
+                yield pa.record_batch([part.column(0).cast(pa.string()), part.column(1).cast(pa.int32()), *found.values()], names=["id", "label", *found])
+
+    sample = chosen.mapInArrow(run, "id string, label int, words array<string>, windows array<int>").toArrow().sort_by("id")
+    if len(sample.column("label").unique()) < 2:
         return None
-    return ToxicityModel.fit([r.text for r in sample], [r.toxic for r in sample])
+    return ToxicityModel.fit(Sample.joined(sample))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
