@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-              "erp_px_cat_g1v2", "sales_landing")
+              "erp_px_cat_g1v2", "sales_landing", "crm_cust_signup")
 
 
 def norm(v):

@@ -20,7 +20,7 @@ from tidewater.operators.history import current_rows
 from tidewater.operators.relational import (enrich_entity, lookup_reference, resolve_dimension_keys, select_rename,
                                             surrogate_key)
 from tidewater.plans.silver import clean_all, clean_sales
-from tidewater.schemas import DIM_CUSTOMERS_COLUMNS
+from tidewater.schemas import DIM_CUSTOMERS_COLUMNS, RAW_TABLES
 from tidewater.sources.layers import publish_layer, publish_table, read_published
 from tidewater.sources.tables import read_raw_tables
 
@@ -116,6 +116,13 @@ def build_star(spark: SparkSession, source_dir: str, as_of=None, sales_on_error:
     return Star(silver, customers, products, fact, stamp)
 
 
+def stored_star(spark: SparkSession, warehouse: str, as_of=None) -> Star:
+    """The star schema and cleaned tables last published in ``warehouse``, for reports that needn't rebuild them."""
+    silver = {t: read_published(spark, warehouse, "silver", t) for t in RAW_TABLES}
+    customers, products, fact = (read_published(spark, warehouse, "gold", t) for t in ("dim_customers", "dim_products", "fact_sales"))
+    return Star(silver, customers, products, fact, resolve_as_of(spark, as_of))
+
+
 def run_gold_dim_customers(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """The customer dimension, published in ``warehouse``."""
     s = clean_all(read_raw_tables(spark, source_dir), resolve_as_of(spark, as_of))

@@ -9,6 +9,8 @@ one record, so readers see a layer wholly old or wholly new.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,15 +31,15 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType, sep: str =
     """Read delimited text by position into the declared types, skipping one header line.
 
     Empty fields become NULL, spaces inside fields are kept, quotes are ordinary characters, and
-    a line with the wrong number of fields or an unparsable value fails the read. So does a blank
-    line, which Spark's CSV reader would skip.
+    a line with the wrong number of fields or an unparsable value fails the read. So does a line of
+    blanks, tabs included, which Spark's CSV reader would skip. Timestamps are whole: at least a full date.
     """
-    if not spark.read.text(path).filter(F.trim("value") == "").isEmpty():
+    if not spark.read.text(path).filter(F.col("value").rlike(r"^[\x00-\x20]*$")).isEmpty():
         raise ValueError(f"blank line in {path}")
     return (spark.read.schema(schema)
             .options(header=True, sep=sep, quote="", escape="", mode="FAILFAST", enforceSchema=True,
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="",
-                     dateFormat="yyyy-MM-dd", enableDateTimeParsingFallback=False)
+                     dateFormat="yyyy-MM-dd", timestampNTZFormat="yyyy-MM-dd[['T'][' ']HH:mm:ss[.SSSSSS]]", enableDateTimeParsingFallback=False)
             .csv(path))
 
 
@@ -46,21 +48,25 @@ def extract_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}"
 
 
-def read_extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {t: csv_ingest(spark, extract_path(source_dir, t), RAW_SCHEMAS[t]) for t in RAW_TABLES}
+def read_extracts(spark: SparkSession, source: str | Mapping[str, str]) -> dict[str, DataFrame]:
+    """The six extracts, from one folder that holds a folder for each table, or from a path given for each table."""
+    paths = {t: extract_path(source, t) for t in RAW_TABLES} if isinstance(source, str) else source
+    if missing := set(RAW_TABLES) - set(paths):
+        raise ValueError(f"no path for {sorted(missing)}")
+    return {t: csv_ingest(spark, paths[t], RAW_SCHEMAS[t]) for t in RAW_TABLES}
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()], _COUNTS)
 
 
-def bronze_load(spark: SparkSession, source_dir: str, warehouse: str) -> tuple[str, dict[str, int]]:
+def bronze_load(spark: SparkSession, source: str | Mapping[str, str], warehouse: str) -> tuple[str, dict[str, int]]:
     """Load the six extracts into a new raw-layer load and publish it; returns (load id, counts).
 
     A malformed line fails its table's write, so nothing is committed and the previously
     published raw layer stays visible.
     """
-    return publish_layer(spark, warehouse, "bronze", read_extracts(spark, source_dir))
+    return publish_layer(spark, warehouse, "bronze", read_extracts(spark, source))
 
 
 def silver_load(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str, as_of=None) -> tuple[str, dict[str, int]]:
@@ -69,7 +75,7 @@ def silver_load(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
 
 
 def gold_load(spark: SparkSession, silver: dict[str, DataFrame], warehouse: str) -> tuple[str, dict[str, int]]:
-    """Build the dimensions and the fact from one snapshot of the cleaned layer and publish them."""
+    """Build the dimensions and the fact from one snapshot of the cleaned layer and publish them; see ``gold.stored_star``."""
     customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = fact_sales(silver["crm_sales_details"], customers, products)
@@ -81,13 +87,13 @@ def read_layer(spark: SparkSession, warehouse: str, layer: str, tables, load_id:
     return {t: read_published(spark, warehouse, layer, t, load_id) for t in tables}
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str, as_of=None) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, source: str | Mapping[str, str], warehouse: str, as_of=None) -> DataFrame:
     """Extract files to star schema: raw load, cleaned layer, then dimensions and fact.
 
     Each step reads the load the previous step just committed, so one run works on one
     snapshot; rerunning on the same files publishes identical contents under new load ids.
     """
-    bronze_id, bronze_counts = bronze_load(spark, source_dir, warehouse)
+    bronze_id, bronze_counts = bronze_load(spark, source, warehouse)
     raw = read_layer(spark, warehouse, "bronze", RAW_TABLES, bronze_id)
     silver_id, silver_counts = silver_load(spark, raw, warehouse, as_of)
     silver = read_layer(spark, warehouse, "silver", RAW_TABLES, silver_id)

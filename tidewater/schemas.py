@@ -31,6 +31,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 # The six extracts in load order; cleaned tables keep the raw names.
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Customers signed up in the stores come in the layout of the customer extract.
+SIGNUP_SCHEMA = RAW_SCHEMAS["crm_cust_info"]
 LANDING_SCHEMA = _schema(("file_name", _S), ("arrived_at", T.TimestampType()), ("line_no", _I), ("line", _S))
 
 SILVER_SCHEMAS: dict[str, T.StructType] = {

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.config import scratch_path
-from tidewater.schemas import LANDING_SCHEMA, RAW_SCHEMAS
+from tidewater.schemas import LANDING_SCHEMA, RAW_SCHEMAS, SIGNUP_SCHEMA
+
+_OTHER_SCHEMAS = {"sales_landing": LANDING_SCHEMA, "crm_cust_signup": SIGNUP_SCHEMA}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,7 +16,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     The schema is given to the reader, so no file footer is opened to infer it, and Parquet column
     pruning and filter pushdown still apply to whatever a job selects later.
     """
-    schema = RAW_SCHEMAS.get(name) or (LANDING_SCHEMA if name == "sales_landing" else None)
+    schema = RAW_SCHEMAS.get(name) or _OTHER_SCHEMAS.get(name)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
