@@ -8,6 +8,10 @@ shingles. A surviving pair of groups is expanded to its members, whose whole tex
 A group of thousands of near copies would make millions of pairs. So candidates are first compared with one central
 document for each shingle. Only what that leaves unconnected is then joined pair by pair, which loses
 no link between components: any pair left out lies within one already.
+
+Documents can share a passage, and so prefix shingles, without being similar. Each set therefore has a sketch: for each of
+``SKETCH`` bits whether an odd number of its shingles fall there. Sets differ in at least as many shingles as their sketches
+differ in bits, which rules out most of these pairs inside the join, and never a similar one.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ BUCKET_BITS = 22
 # A bucket is reported by a task that met it so often.
 REPORTED = 4
 PERCENT = 80
+# Bits of a sketch, 64 in each of its numbers.
+SKETCH = 512
 PAIRS_TOGETHER = 500
 # Candidate pairs up to this number of ends are broadcast to the texts (some 60 MB); more are joined by a shuffle.
 BROADCAST_ENDS = 1_000_000
@@ -59,8 +65,17 @@ def _frequency_classes(documents: DataFrame) -> np.ndarray:
     return classes
 
 
+def _differ_little(a: str, b: str, n: str, m: str, known: tuple[str, ...] = ()) -> str:
+    """Whether sets of sizes n and m with the sketches ``a`` and ``b`` can be similar: they differ in (n + m) / 9 shingles at most.
+
+    ``known`` names columns with the bits that count.
+    """
+    differ = " + ".join("bit_count(" + " & ".join([f"({a}[{i}] ^ {b}[{i}])", *[f"{k}[{i}]" for k in known]]) + ")" for i in range(SKETCH // 64))
+    return f"(100 + {PERCENT}) * ({differ}) <= (100 - {PERCENT}) * ({n} + {m})"
+
+
 def _profiles(documents: DataFrame) -> DataFrame:
-    """doc_id, n (set size), node (hash of the set), mass (mean frequency class) and prefix."""
+    """doc_id, n (set size), node (hash of the set), mass (mean frequency class), prefix and sketch."""
     classes = documents.sparkSession.sparkContext.broadcast(_frequency_classes(documents))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -76,12 +91,14 @@ def _profiles(documents: DataFrame) -> DataFrame:
                     n = len(h)
                     prefix = h[:n + (-PERCENT * n // 100) + 1] if n else h
                     node = mix(np.array([mix(h).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]
-                    rows.append((n, node, float((h >> np.uint64(56)).mean()) if n else 0.0, prefix.view(np.int64)))
-                n, node, mass, prefix = zip(*rows)
+                    odd = np.bincount((h % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2
+                    rows.append((n, node, float((h >> np.uint64(56)).mean()) if n else 0.0, prefix.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)))
+                n, node, mass, prefix, sketch = zip(*rows)
                 yield pa.record_batch([part.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(mass),
-                                       pa.array(prefix, pa.list_(pa.int64()))], names=["doc_id", "n", "node", "mass", "prefix"])
+                                       pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))],
+                                      names=["doc_id", "n", "node", "mass", "prefix", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n long, node long, mass double, prefix array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n long, node long, mass double, prefix array<long>, sketch array<long>")
 
 
 def _can_reach(shared: Column, n: Column, m: Column, pos: Column, at: Column) -> Column:
@@ -138,7 +155,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     profiles = stored(_profiles(documents).withColumn("g", F.xxhash64("prefix", "n")), "shingle-prefixes")
     filled = profiles.filter("n > 0 and doc_id is not null")
     # One row for each different set, and one for each group of equal prefix and size with its most central member.
-    nodes = stored(filled.groupBy("node", "g").agg(F.min("doc_id").alias("doc"), F.max("mass").alias("mass")), "shingle-sets")
+    nodes = stored(filled.groupBy("node", "g").agg(F.min("doc_id").alias("doc"), F.max("mass").alias("mass"), F.max("n").alias("size"), F.max("sketch").alias("sketch")), "shingle-sets")
     groups = filled.groupBy("g", "n").agg(F.first("prefix").alias("prefix"), F.max(F.struct("mass", "node")).alias("top"))
     postings = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "g", "n", "top")
     repeated = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), F.max(F.expr(_early("pos", "n"))).alias("early"))
@@ -152,26 +169,31 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("k"), F.max("pos").alias("pos"), F.max("hub.pos").alias("at"))
            .filter(_can_reach(F.col("k"), F.col("n"), F.col("m"), F.col("pos"), F.col("at"))).select("g", "b"))
     own = nodes.groupBy("g").agg(F.max(F.struct("mass", "node"))["node"].alias("b"), F.count(F.lit(1)).alias("members")).filter("members > 1").select("g", "b")
-    docs = nodes.select(F.col("node").alias("b"), F.col("doc").alias("b_doc")).distinct()
-    tried = met.unionByName(own).join(nodes.select("g", F.col("node").alias("a"), F.col("doc").alias("a_doc")), "g").filter("a != b").join(docs, "b")
+    of_node = lambda x: [F.col(c).alias(f"{x}{to}") for c, to in (("node", ""), ("doc", "_doc"), ("size", "_size"), ("sketch", "_sketch"))]
+    alike = _differ_little("a_sketch", "b_sketch", "a_size", "b_size")
+    tried = met.unionByName(own).join(nodes.select("g", *of_node("a")), "g").filter("a != b").join(nodes.select(*of_node("b")).dropDuplicates(["b"]), "b").filter(alike)
     links = stored(_similar(tried.select("a", "a_doc", "b", "b_doc"), documents), "links")
     labels = connected_components(nodes.select("node"), links, src="a", dst="b")
 
     # Second round: groups that share a shingle but are not all in one component.
     labelled = stored(nodes.join(labels, "node"), "labelled-sets")
-    spans = labelled.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    spans = labelled.groupBy("g").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.array(*[F.bit_and(F.col("sketch")[i]) for i in range(SKETCH // 64)]).alias("all"),
+        F.array(*[F.bit_or(F.col("sketch")[i]) for i in range(SKETCH // 64)]).alias("any"))
+    # Only bits that all members of a group have alike are known.
+    spans = spans.select("g", "low", "high", F.col("all").alias("bits"), F.zip_with("all", "any", lambda x, y: F.bitwise_not(x.bitwiseXOR(y))).alias("known"))
     placed = shared.select("shingle", "g", "n", "pos").join(spans, "g")
     mixed = placed.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).filter("least != most").select("shingle")
     open_ = placed.join(mixed, "shingle")
-    other = open_.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("g", "n", "pos", "low", "high")])
+    other = open_.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("g", "n", "pos", "low", "high", "bits", "known")])
     # The smaller set comes first, with its early shingles only.
-    apart = "(n < n2 or n = n2 and g < g2) and 100 * n >= 80 * n2 and not (low = high and low2 = high2 and low = low2)"
+    apart = _differ_little("bits", "bits2", "n", "n2", ("known", "known2")) + " and (n < n2 or n = n2 and g < g2) and 100 * n >= 80 * n2 and not (low = high and low2 = high2 and low = low2)"
     pairs = (open_.filter(_early("pos", "n")).join(other, "shingle").filter(apart).groupBy("g", "n", "g2", "n2")
              .agg(F.count(F.lit(1)).alias("k"), F.max("pos").alias("pos"), F.max("pos2").alias("pos2"))
              .filter(_can_reach(F.col("k"), F.col("n"), F.col("n2"), F.col("pos"), F.col("pos2"))).select("g", "g2"))
     pairs = pairs.unionByName(spans.filter("low != high").select("g", F.col("g").alias("g2")))
-    member = lambda g, x: labelled.select(F.col("g").alias(g), F.col("node").alias(x), F.col("doc").alias(f"{x}_doc"), F.col("component").alias(f"{x}_label"))
-    left = pairs.join(member("g", "a"), "g").join(member("g2", "b"), "g2").filter("a_label != b_label and (g != g2 or a < b)")
+    member = lambda g, x: labelled.select(F.col("g").alias(g), *of_node(x), F.col("component").alias(f"{x}_label"))
+    left = pairs.join(member("g", "a"), "g").join(member("g2", "b"), "g2").filter("a_label != b_label and (g != g2 or a < b)").filter(alike)
     more = stored(_similar(left.select("a", "a_doc", "b", "b_doc").distinct(), documents), "links")
     if more.limit(1).count():
         labelled = labelled.drop("component").join(connected_components(nodes.select("node"), links.unionByName(more), src="a", dst="b"), "node")
