@@ -195,8 +195,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     member = lambda g, x: labelled.select(F.col("g").alias(g), *of_node(x), F.col("component").alias(f"{x}_label"))
     left = pairs.join(member("g", "a"), "g").join(member("g2", "b"), "g2").filter("a_label != b_label and (g != g2 or a < b)").filter(alike)
     more = stored(_similar(left.select("a", "a_doc", "b", "b_doc").distinct(), documents), "links")
-    if more.limit(1).count():
-        labelled = labelled.drop("component").join(connected_components(nodes.select("node"), links.unionByName(more), src="a", dst="b"), "node")
+    if not more.isEmpty():
+        # Only whole components grow together now, so the graph of components is all that is left to label.
+        of = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"{x}_label"))
+        joined = stored(more.join(of("a"), "a").join(of("b"), "b").select("a_label", "b_label").distinct(), "component-links")
+        merged = connected_components(joined.select("a_label"), joined, "a_label", "a_label", "b_label").select(
+            F.col("a_label").alias("old"), F.col("component").alias("new"))
+        labelled = labelled.join(merged, labelled["component"] == merged["old"], "left").withColumn("component", F.coalesce("new", "component")).drop("old", "new")
 
     smallest = labelled.groupBy("component").agg(F.min("doc").alias("component_id"))
     found = labelled.select("node", "component").distinct().join(smallest, "component").select("node", "component_id")
