@@ -33,8 +33,14 @@ NOTICES = [
     ("mpl-2", "mozilla public license v 2 0"),
     ("mpl-2", "subject to the terms of the *mozilla public license *v 2 0 if a copy of the mpl was not distributed with this file"),
     ("cc-by-sa", "cc by sa"),
-    ("cc-by", "creative commons attribution"),
 ]
+# The names of Creative Commons licenses begin alike, so each is read up to what follows it: a version or "license".
+CREATIVE_COMMONS = {"cc-by": "", "cc-by-sa": "sharealike", "cc-by-nd": "noderivatives", "cc-by-nc": "noncommercial", "cc-by-nc-sa": "noncommercial sharealike",
+                    "cc-by-nc-nd": "noncommercial noderivatives"}
+for _label, _terms in CREATIVE_COMMONS.items():
+    for _end in ("license", "licence", "international", "unported", "1 0", "2 0", "2 5", "3 0", "4 0"):
+        *_first, _third, _second, _last = f"creative commons attribution {_terms} {_end}".split()
+        NOTICES.append((_label, " ".join([*_first, f"*{_third}", _second, _last])))
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
