@@ -10,6 +10,9 @@ copies in other letter case.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +38,7 @@ def _words(text: Column) -> Column:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    """``rows`` with the lower-cased words of ``text`` (``raw``), their templates (``typed``) and, where these have
-    names, the templates with plain names (``plain``), place by place."""
+    """``rows`` with the lower-cased words of ``text`` (``raw``) and their templates (``typed``), place by place."""
     text = F.coalesce(F.col("text"), F.lit(""))
     parted = F.regexp_replace(F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", POINT), r"(?<=\d)(?=\p{L})", " ")
     rows = once(rows.withColumn("_text", F.when(text.rlike(r"\d"), parted).otherwise(text)), "_text")
@@ -44,23 +46,45 @@ def _with_words(rows: DataFrame) -> DataFrame:
     counted = F.regexp_replace(named, f"(?<![\\p{{L}}\\p{{M}}\\p{{N}}])\\d[\\d{POINT}]*", NUMBER)
     measured = F.regexp_replace(counted, f"(?<={NUMBER} )(?i:{'|'.join(UNITS)})(?![\\p{{L}}\\p{{M}}\\p{{N}}])", UNIT)
     typed = F.when(named.rlike(r"\d"), measured).otherwise(named)
-    plain = F.when(F.array_contains("_words.typed", NAME), F.expr(f"zip_with(_words.typed, _words.raw, (t, r) -> if(t = '{NAME}', r, t))"))
     return once(rows.withColumn("_words", F.struct(_words(typed).alias("typed"), _words(F.col("_text")).alias("raw"))), "_words").select(
-        *[c for c in rows.columns if c not in ("text", "_text")], "_words.*", plain.alias("plain"))
+        *[c for c in rows.columns if c not in ("text", "_text")], "_words.*")
 
 
-def _windows(width: int) -> Column:
-    """All runs of ``width`` template words: place, gram, and the words themselves where it has placeholders.
+def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """One row for each run of template words (``place``, ``w``) and each hash by which it is sought (``hash``).
 
-    Those with names come a second time, with the names in the gram.
+    A run is hashed once for each of ``widths``, and a second time with its plain names if it has names. Its words stay
+    apart, so no text is put together for runs that match nothing.
     """
-    gram = lambda words, first, at: f"concat_ws(' ', {first}" + "".join(f", {words}[{at} + {k}]" for k in range(1, width)) + ")"
-    typed = (f"transform(transform(slice(typed, 1, greatest(size(typed) - {width - 1}, 0)), (x, i) -> {gram('typed', 'x', 'i')}), (gram, i) -> struct("
-             f"i as place, gram, if(contains(gram, '{NAME}') or contains(gram, '{NUMBER}'), slice(raw, i + 1, {width}), null) as words))")
-    named = (f"transform(filter(both.found, w -> contains(w.gram, '{NAME}')), w -> struct("
-             f"w.place as place, {gram('both.plain', 'both.plain[w.place]', 'w.place')} as gram, w.words as words))")
-    # The one-element array names both, so that they are made once for each row.
-    return F.expr(f"transform(array(struct({typed} as found, plain)), both -> if(both.plain is null, both.found, concat(both.found, {named})))[0]")
+    longest = max(widths)
+    shifted = [F.slice(words, k + 1, F.size(words)) for words in ("typed", "raw") for k in range(longest)]
+    rows = rows.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("place", "w"))
+    typed, plain = _typed(longest), _plain(longest)
+    hashes = []
+    for n in widths:
+        whole = typed[n - 1].isNotNull()
+        has_name = reduce(or_, [word == NAME for word in typed[:n]])
+        hashes += [F.when(whole, F.xxhash64(*typed[:n])), F.when(whole & has_name, F.xxhash64(*plain[:n]))]
+    return rows.select("*", F.explode(F.array(*hashes)).alias("hash")).filter(F.col("hash").isNotNull())
+
+
+def _typed(n: int) -> list[Column]:
+    """The first ``n`` template words of the window ``w``."""
+    return [F.col("w").getField(str(k)) for k in range(n)]
+
+
+def _raw(n: int, longest: int) -> list[Column]:
+    return [F.col("w").getField(str(longest + k)) for k in range(n)]
+
+
+def _plain(longest: int) -> list[Column]:
+    """The template words of the window ``w`` with names as they are written."""
+    return [F.when(t == NAME, r).otherwise(t) for t, r in zip(_typed(longest), _raw(longest, longest))]
+
+
+def _found_words(n: int, longest: int) -> Column:
+    """The first ``n`` words of the window ``w`` as written if its template holds a name or number, else null."""
+    return F.when(reduce(or_, [t.isin(NAME, NUMBER) for t in _typed(n)]), F.array(*_raw(n, longest)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, min_share: float = 0.5) -> DataFrame:
@@ -76,27 +100,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 5, min_s
     items = _with_words(benchmark.select("item_id", "text").distinct()).filter("size(typed) > 0")
     # At most ``width`` different values.
     widths = [r[0] for r in items.select(F.least(F.size("typed"), F.lit(width)).alias("n")).distinct().collect()]
-    docs = _with_words(documents.select("doc_id", "text"))
-    parts, sought = [], []
+    if not widths:
+        return documents.select("doc_id").limit(0).selectExpr("doc_id", "0L as item_id", "0D as share", "0L as first_word", "false as reworded")
+    sought = []
     for n in sorted(widths):
         has = F.size("typed") >= width if n == width else F.size("typed") == n
-        sought.append(items.filter(has).select("item_id", "typed", (F.size("typed") - (n - 1)).alias("places"), F.explode(_windows(n)).alias("w"))
-                      .withColumn("typed", F.slice("typed", F.col("w.place") + 1, n)))
-        parts.append(_windows(n))
-    if not parts:
-        return documents.select("doc_id").limit(0).selectExpr("doc_id", "0L as item_id", "0D as share", "0L as first_word", "false as reworded")
-    asked = sought[0]
-    for more in sought[1:]:
-        asked = asked.unionByName(more)
-    asked = asked.select("item_id", "places", "w.place", F.xxhash64("w.gram").alias("hash"), F.col("w.gram").alias("asked"), F.col("w.words").alias("asked_words"),
-                         F.expr(f"zip_with(typed, w.words, (t, r) -> if(t between '{NAME}' and '{UNIT}', concat(t, r), null))").alias("values"))
+        typed, plain = F.array(*_typed(n)), F.array(*_plain(n))
+        windows = _windows(items.filter(has).withColumn("places", F.size("typed") - (n - 1)), [n])
+        sought.append(windows.select("item_id", "places", "place", "hash", F.when(F.col("hash") == F.xxhash64(*_typed(n)), typed).otherwise(plain).alias("asked"),
+                                     typed.alias("typed"), _found_words(n, n).alias("asked_words")))
+    asked = reduce(DataFrame.unionByName, sought).withColumn(
+        "values", F.expr(f"zip_with(typed, asked_words, (t, r) -> if(t between '{NAME}' and '{UNIT}', concat(t, r), null))")).drop("typed")
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    seen = docs.select("doc_id", F.explode(F.array(*parts)).alias("of_width")) if len(parts) > 1 else docs.select("doc_id", parts[0].alias("of_width"))
-    seen = seen.select("doc_id", F.explode("of_width").alias("w")).withColumn("hash", F.xxhash64("w.gram"))
-    hits = seen.join(asked, (seen["hash"] == asked["hash"]) & (F.col("w.gram") == F.col("asked")))
+    longest = max(widths)
+    seen = _windows(_with_words(documents.select("doc_id", "text")), sorted(widths)).select("doc_id", F.col("place").alias("pos"), "w", F.col("hash").alias("seen"))
+    # Equal hashes are checked by the words themselves.
+    length = F.size("asked")
+    same = lambda words: F.slice(F.array(*words), 1, length) == F.col("asked")
+    hits = seen.join(asked, (F.col("seen") == F.col("hash")) & (same(_typed(longest)) | same(_plain(longest))))
     # A window without placeholders was met by its plain words, so they are the same on both sides.
-    hits = hits.select("doc_id", "item_id", "places", "place", F.col("w.place").alias("pos"), "values", F.coalesce("w.words", "asked_words").alias("words"))
+    words = F.when(reduce(or_, [(length > k) & t.isin(NAME, NUMBER) for k, t in enumerate(_typed(longest))]), F.slice(F.array(*_raw(longest, longest)), 1, length))
+    hits = hits.select("doc_id", "item_id", "places", "place", "pos", "values", F.coalesce(words, "asked_words").alias("words"))
     # Hits of one occurrence lie on the same or neighbouring offsets between document and item.
     pair = ["doc_id", "item_id", "places"]
     by_offset = Window.partitionBy(*pair).orderBy("offset")
