@@ -24,20 +24,28 @@ def _piece(number, length, pieces: int):
     return start, F.floor(length * (number + 1) / pieces) - start
 
 
+def identified_records(customers: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Cleaned ``customers`` with a full name (``name``) and an ``erp_identifier`` found in ``identifiers``; others can't be told to be anybody else."""
+    named = customers.filter("cst_firstname != '' and cst_lastname != ''").select(
+        "cst_id", canonical_identifier("cst_key").alias("erp_identifier"), F.upper(F.concat_ws(" ", "cst_firstname", "cst_lastname")).alias("name"))
+    return named.join(identifiers.filter("erp_identifier != ''").distinct(), "erp_identifier", "left_semi")
+
+
 def merge_candidates(customers: DataFrame, identifiers: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs of cleaned ``customers`` with one ERP identifier whose full names are at most ``max_distance`` edits apart.
 
     ``identifiers`` lists the canonical identifiers known to the ERP (column ``erp_identifier``); others link nobody. Records
     without an identifier, first or last name are in no pair.
     """
+    return near_names(identified_records(customers, identifiers), max_distance)
+
+
+def near_names(named: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The pairs of ``merge_candidates`` among records with cst_id, erp_identifier and name."""
     pieces = max_distance + 1
-    named = customers.filter("cst_firstname != '' and cst_lastname != ''").select(
-        "cst_id", canonical_identifier("cst_key").alias("erp_identifier"), F.upper(F.concat_ws(" ", "cst_firstname", "cst_lastname")).alias("name"))
-    known = identifiers.filter("erp_identifier != ''").distinct()
     # A record alone with its identifier has no partner.
     shared = named.groupBy("erp_identifier").count().filter("count > 1").select("erp_identifier")
-    records = materialised(named.join(known, "erp_identifier", "left_semi").join(shared, "erp_identifier", "left_semi")
-                           .withColumn("size", F.char_length("name")), "named-records")
+    records = materialised(named.join(shared, "erp_identifier", "left_semi").withColumn("size", F.char_length("name")), "named-records")
 
     numbers = F.array(*[F.lit(k) for k in range(pieces)])
     start, width = _piece(F.col("number"), F.col("size"), pieces)
@@ -58,9 +66,14 @@ def merge_candidates(customers: DataFrame, identifiers: DataFrame, max_distance:
     return pairs.select(F.least("a", "b").alias("cst_id_a"), F.greatest("a", "b").alias("cst_id_b"), "erp_identifier", distance.alias("name_distance")).distinct()
 
 
-def run_customer_merge_candidates(spark: SparkSession, source_dir: str, as_of: _dt.datetime | str | None = None, max_distance: int = 2) -> DataFrame:
-    """Merge candidates among customers on record (``crm_cust_info``) and those signed up in the stores (``crm_cust_signup``)."""
+def recorded_customers(spark: SparkSession, source_dir: str, as_of: _dt.datetime | str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Cleaned customers on record (``crm_cust_info``) and signed up in the stores (``crm_cust_signup``), and the identifiers known to the ERP."""
     raw = read_table(spark, source_dir, "crm_cust_info").unionByName(read_table(spark, source_dir, "crm_cust_signup"))
     identifiers = (read_table(spark, source_dir, "erp_cust_az12").select("cid").unionByName(read_table(spark, source_dir, "erp_loc_a101").select("cid"))
                    .select(canonical_identifier("cid").alias("erp_identifier")))
-    return merge_candidates(clean_customers(raw, resolve_as_of(spark, as_of)), identifiers, max_distance)
+    return clean_customers(raw, resolve_as_of(spark, as_of)), identifiers
+
+
+def run_customer_merge_candidates(spark: SparkSession, source_dir: str, as_of: _dt.datetime | str | None = None, max_distance: int = 2) -> DataFrame:
+    """Merge candidates among the customers on record and those signed up in the stores."""
+    return merge_candidates(*recorded_customers(spark, source_dir, as_of), max_distance)
