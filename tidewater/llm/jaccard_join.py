@@ -11,7 +11,8 @@ no link between components: any pair left out lies within one already.
 
 Documents can share a passage, and so prefix shingles, without being similar. Each set therefore has a sketch: for each of
 ``SKETCH`` bits whether an odd number of its shingles fall there. Sets differ in at least as many shingles as their sketches
-differ in bits, which rules out most of these pairs inside the join, and never a similar one.
+differ in bits, which rules out most of these pairs inside the join, and never a similar one. The sketch of a set with more shingles
+says little, so it has a second one of its own length.
 """
 
 from __future__ import annotations
@@ -74,8 +75,24 @@ def _differ_little(a: str, b: str, n: str, m: str, known: tuple[str, ...] = ())
     return f"(100 + {PERCENT}) * ({differ}) <= (100 - {PERCENT}) * ({n} + {m})"
 
 
+def _parities(h: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` bits whether an odd number of shingles fall there."""
+    return np.packbits((np.bincount((h % np.uint64(bits)).astype(np.int64), minlength=bits) % 2).astype(bool)).view(np.int64)
+
+
+def _wide_alike(a: str, b: str, n: str, m: str) -> str:
+    """Whether sets of sizes n and m can be similar by their wide sketches ``a`` and ``b``, null for small sets.
+
+    Sketches are as long as the next power of two above the size, so those of similar sets are equally long or one is twice as long;
+    the halves of the longer one together are its sketch of half the length.
+    """
+    half = lambda x, y: f"if(size({x}) > size({y}), zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q), {x})"
+    differ = f"aggregate(zip_with({half(a, b)}, {half(b, a)}, (p, q) -> bit_count(p ^ q)), 0, (total, k) -> total + coalesce(k, 0))"
+    return f"({a} is null or {b} is null or (100 + {PERCENT}) * {differ} <= (100 - {PERCENT}) * ({n} + {m}))"
+
+
 def _profiles(documents: DataFrame) -> DataFrame:
-    """doc_id, n (set size), node (hash of the set), mass (mean frequency class), prefix and sketch."""
+    """doc_id, n (set size), node (hash of the set), mass (mean frequency class), prefix, sketch and wide (the sketch of a large set)."""
     classes = documents.sparkSession.sparkContext.broadcast(_frequency_classes(documents))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -91,14 +108,14 @@ def _profiles(documents: DataFrame) -> DataFrame:
                     n = len(h)
                     prefix = h[:n + (-PERCENT * n // 100) + 1] if n else h
                     node = mix(np.array([mix(h).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]
-                    odd = np.bincount((h % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2
-                    rows.append((n, node, float((h >> np.uint64(56)).mean()) if n else 0.0, prefix.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)))
-                n, node, mass, prefix, sketch = zip(*rows)
+                    wide = _parities(h, 1 << (n - 1).bit_length()) if n > SKETCH else None
+                    rows.append((n, node, float((h >> np.uint64(56)).mean()) if n else 0.0, prefix.view(np.int64), _parities(h, SKETCH), wide))
+                n, node, mass, prefix, sketch, wide = zip(*rows)
                 yield pa.record_batch([part.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(mass),
-                                       pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))],
-                                      names=["doc_id", "n", "node", "mass", "prefix", "sketch"])
+                                       pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))],
+                                      names=["doc_id", "n", "node", "mass", "prefix", "sketch", "wide"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n long, node long, mass double, prefix array<long>, sketch array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n long, node long, mass double, prefix array<long>, sketch array<long>, wide array<long>")
 
 
 def _can_reach(shared: Column, n: Column, m: Column, pos: Column, at: Column) -> Column:
@@ -114,12 +131,14 @@ def _early(pos: str, n: str) -> str:
     return f"({pos} <= {n} - (8 * {n} + 8) div 9)"
 
 
-def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, a_doc, b, b_doc) whose whole texts are similar, as (a, b).
+def _similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, a_doc, a_size, b, b_doc, b_size) of ``nodes`` whose whole texts are similar, as (a, b).
 
     The text of ``b`` travels once for up to ``PAIRS_TOGETHER`` pairs, so a central document's pairs are spread over tasks.
     """
-    pairs = stored(pairs, "pairs")
+    for x in "ab":
+        pairs = pairs.join(nodes.filter("wide is not null").select(F.col("node").alias(x), F.col("wide").alias(f"{x}_wide")), x, "left")
+    pairs = stored(pairs.filter(_wide_alike("a_wide", "b_wide", "a_size", "b_size")).select("a", "a_doc", "b", "b_doc"), "pairs")
     parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PAIRS_TOGETHER).alias("parts"))
     pairs = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
     ends = stored(pairs.select("b", "part", "a", F.col("a_doc").alias("doc_id")).unionByName(
@@ -155,12 +174,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     profiles = stored(_profiles(documents).withColumn("g", F.xxhash64("prefix", "n")), "shingle-prefixes")
     filled = profiles.filter("n > 0 and doc_id is not null")
     # One row for each different set, and one for each group of equal prefix and size with its most central member.
-    nodes = stored(filled.groupBy("node", "g").agg(F.min("doc_id").alias("doc"), F.max("mass").alias("mass"), F.max("n").alias("size"), F.max("sketch").alias("sketch")), "shingle-sets")
-    groups = filled.groupBy("g", "n").agg(F.first("prefix").alias("prefix"), F.max(F.struct("mass", "node")).alias("top"))
-    postings = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "g", "n", "top")
+    nodes = stored(filled.groupBy("node", "g").agg(F.min("doc_id").alias("doc"), F.max("mass").alias("mass"), F.max("n").alias("size"), F.max("sketch").alias("sketch"), F.max("wide").alias("wide")), "shingle-sets")
+    groups = stored(filled.groupBy("g", "n").agg(F.first("prefix").alias("prefix"), F.max(F.struct("mass", "node")).alias("top")), "shingle-groups")
+    postings = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "g", "n")
     repeated = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), F.max(F.expr(_early("pos", "n"))).alias("early"))
                 .filter("groups > 1 and early").select("shingle"))
-    shared = stored(postings.join(repeated, "shingle"), "shared-shingles")
+    # Most shingles are in one group only; what is known of groups joins the others.
+    shared = stored(postings.select("shingle", "pos", "g").join(repeated, "shingle").join(groups.select("g", "n", "top"), "g"), "shared-shingles")
     hubs = shared.groupBy("shingle").agg(F.max(F.struct("top", "g", "n", "pos")).alias("hub"))
 
     # First round: every member against the central member of the groups it meets, its own group's included.
@@ -172,29 +192,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     of_node = lambda x: [F.col(c).alias(f"{x}{to}") for c, to in (("node", ""), ("doc", "_doc"), ("size", "_size"), ("sketch", "_sketch"))]
     alike = _differ_little("a_sketch", "b_sketch", "a_size", "b_size")
     tried = met.unionByName(own).join(nodes.select("g", *of_node("a")), "g").filter("a != b").join(nodes.select(*of_node("b")).dropDuplicates(["b"]), "b").filter(alike)
-    links = stored(_similar(tried.select("a", "a_doc", "b", "b_doc"), documents), "links")
+    links = stored(_similar(tried.drop("g"), nodes, documents), "links")
     labels = connected_components(nodes.select("node"), links, src="a", dst="b")
 
     # Second round: groups that share a shingle but are not all in one component.
     labelled = stored(nodes.join(labels, "node"), "labelled-sets")
     spans = labelled.groupBy("g").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.array(*[F.bit_and(F.col("sketch")[i]) for i in range(SKETCH // 64)]).alias("all"),
-        F.array(*[F.bit_or(F.col("sketch")[i]) for i in range(SKETCH // 64)]).alias("any"))
+        F.array(*[F.bit_or(F.col("sketch")[i]) for i in range(SKETCH // 64)]).alias("any"), F.when(F.count(F.lit(1)) == 1, F.max("wide")).alias("wide"))
     # Only bits that all members of a group have alike are known.
-    spans = spans.select("g", "low", "high", F.col("all").alias("bits"), F.zip_with("all", "any", lambda x, y: F.bitwise_not(x.bitwiseXOR(y))).alias("known"))
-    placed = shared.select("shingle", "g", "n", "pos").join(spans, "g")
-    mixed = placed.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).filter("least != most").select("shingle")
-    open_ = placed.join(mixed, "shingle")
-    other = open_.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("g", "n", "pos", "low", "high", "bits", "known")])
+    spans = spans.select("g", "low", "high", "wide", F.col("all").alias("bits"), F.zip_with("all", "any", lambda x, y: F.bitwise_not(x.bitwiseXOR(y))).alias("known"))
+    placed = shared.select("shingle", "g", "n", "pos", F.expr(_early("pos", "n")).alias("early")).join(spans.select("g", "low", "high"), "g")
+    # The shingles of a passage are mostly in the same groups. Those with one list of groups are joined as one, and counted.
+    mixed = placed.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most"), F.bit_xor(F.xxhash64("g", "early")).alias("list")).filter(
+        "least != most").select("shingle", "list")
+    open_ = placed.join(mixed, "shingle").groupBy("list", "g", "n").agg(F.count(F.lit(1)).alias("k"), F.max("pos").alias("pos"), F.max("early").alias("early")).join(spans, "g")
+    other = open_.select("list", *[F.col(c).alias(f"{c}2") for c in ("g", "n", "pos", "low", "high", "bits", "known", "wide")])
     # The smaller set comes first, with its early shingles only.
     apart = _differ_little("bits", "bits2", "n", "n2", ("known", "known2")) + " and (n < n2 or n = n2 and g < g2) and 100 * n >= 80 * n2 and not (low = high and low2 = high2 and low = low2)"
-    pairs = (open_.filter(_early("pos", "n")).join(other, "shingle").filter(apart).groupBy("g", "n", "g2", "n2")
-             .agg(F.count(F.lit(1)).alias("k"), F.max("pos").alias("pos"), F.max("pos2").alias("pos2"))
+    apart += " and " + _wide_alike("wide", "wide2", "n", "n2")
+    pairs = (open_.filter("early").join(other, "list").filter(apart).groupBy("g", "n", "g2", "n2")
+             .agg(F.sum("k").alias("k"), F.max("pos").alias("pos"), F.max("pos2").alias("pos2"))
              .filter(_can_reach(F.col("k"), F.col("n"), F.col("n2"), F.col("pos"), F.col("pos2"))).select("g", "g2"))
     pairs = pairs.unionByName(spans.filter("low != high").select("g", F.col("g").alias("g2")))
     member = lambda g, x: labelled.select(F.col("g").alias(g), *of_node(x), F.col("component").alias(f"{x}_label"))
     left = pairs.join(member("g", "a"), "g").join(member("g2", "b"), "g2").filter("a_label != b_label and (g != g2 or a < b)").filter(alike)
-    more = stored(_similar(left.select("a", "a_doc", "b", "b_doc").distinct(), documents), "links")
+    more = stored(_similar(left.select("a", "a_doc", "a_size", "b", "b_doc", "b_size").distinct(), nodes, documents), "links")
     if not more.isEmpty():
         # Only whole components grow together now, so the graph of components is all that is left to label.
         of = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"{x}_label"))
