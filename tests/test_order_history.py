@@ -39,6 +39,10 @@ def test_backlog_counts_open_lines_per_day(spark):
     assert order_history.daily_order_backlog(sales(spark, []), AS_OF).count() == 0
 
 
+def test_backlog_reads_the_sales_once(spark, sf0001):
+    assert all("order-and-ship-days" in f for f in order_history.run_daily_order_backlog(spark, sf0001).inputFiles())
+
+
 def test_quiet_months_carry_totals_forward(spark):
     rows = [(1, "a", D(2024, 1, 31), None, 10), (1, "a", D(2024, 4, 1), None, 5), (1, "b", D(2024, 4, 2), None, None),
             (2, "c", D(2024, 4, 30), None, -3), (2, "d", D(2024, 5, 1), None, 50), (None, "e", D(2024, 1, 1), None, 1)]

@@ -7,27 +7,16 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import ColumnLike, col
 
-def _ymd_parts(value: Column) -> tuple[Column, Column]:
-    """(date, validity) of an integer ``yyyyMMdd`` value.
+def _parse_ymd(value: Column) -> Column:
+    """The date of an integer ``yyyyMMdd`` value, NULL unless it has exactly eight digits that form a calendar date.
 
-    Valid means exactly eight digits forming a calendar date; the month length, leap years
-    included, is computed with integer arithmetic, so ``make_date`` only ever sees a real date.
-    Keeping the expression small matters: several dates parsed in one projection must stay
-    below the JVM's size limit for compiling a generated method.
+    The expression stays small on purpose: filters and unions repeat it, and several dates parsed in one projection must
+    stay below the JVM's size limit for compiling a generated method.
     """
     v = value.cast("int")
-    year = F.call_function("div", v, F.lit(10000))
-    month = F.call_function("div", v, F.lit(100)) % 100
-    day = v % 100
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    valid = v.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1) & (day <= month_days)
-    return F.make_date(year.cast("int"), month.cast("int"), day), valid
-
-
-def _parse_ymd(value: Column) -> Column:
-    candidate, valid = _ymd_parts(value)
-    return F.when(valid, candidate)
+    day = F.try_make_timestamp_ntz(F.call_function("div", v, F.lit(10000)).cast("int"), F.call_function("div", v, F.lit(100)).cast("int") % 100, v % 100,
+                                   F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    return F.when(v.between(10_000_000, 99_999_999), day)
 
 
 def int_date(c: ColumnLike, on_error: str = "raise", min_length: int | None = None) -> Column:
@@ -40,14 +29,12 @@ def int_date(c: ColumnLike, on_error: str = "raise", min_length: int | None = No
     if on_error not in ("raise", "null"):
         raise ValueError("on_error must be 'raise' or 'null'")
     raw = col(c)
-    candidate, valid = _ymd_parts(raw)
-    expr = F.when(raw.isNull(), F.lit(None).cast("date"))
-    if min_length is not None:
-        expr = expr.when(decimal_length(raw) < min_length, F.lit(None).cast("date"))
-    expr = expr.when(valid, candidate)
-    if on_error == "raise":
-        return expr.otherwise(F.raise_error(F.concat(F.lit("invalid yyyyMMdd date: "), raw.cast("string"))).cast("date"))
-    return expr
+    parsed = _parse_ymd(raw)
+    if on_error == "null":
+        return parsed if min_length is None else F.when(decimal_length(raw) >= min_length, parsed)
+    empty = raw.isNull() if min_length is None else raw.isNull() | (decimal_length(raw) < min_length)
+    invalid = F.raise_error(F.concat(F.lit("invalid yyyyMMdd date: "), raw.cast("string"))).cast("date")
+    return F.coalesce(parsed, F.when(~empty, invalid))
 
 
 def decimal_length(c: ColumnLike) -> Column:

@@ -20,15 +20,15 @@ def daily_order_backlog(sales: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Lines (and their amount) ordered but not shipped at the end of each day, from the first order date to ``as_of``.
 
     A line opens on its order date and closes on its ship date, so only two changes per line are added up; it is
-    never copied to the days between. Lines shipped by their order date are never open. The running sum goes over
-    days, whose number the calendar bounds.
+    never copied to the days between. Lines shipped by their order date are never open. Lines with the same two dates are
+    added up first and stored, so that the sales are read once. The running sum goes over days, whose number the calendar bounds.
     """
     last = F.lit(as_of.date())
-    dated = sales.filter("sls_order_dt is not null")
-    opened = dated.filter("sls_ship_dt is null or sls_ship_dt > sls_order_dt").select(
-        "sls_order_dt", "sls_ship_dt", F.coalesce("sls_sales", F.lit(0)).cast("long").alias("amount"))
-    changes = (opened.select(F.col("sls_order_dt").alias("day"), F.lit(1).alias("lines"), "amount")
-               .unionByName(opened.filter("sls_ship_dt is not null").select(F.col("sls_ship_dt").alias("day"), F.lit(-1).alias("lines"), (-F.col("amount")).alias("amount"))))
+    dated = materialised(sales.groupBy("sls_order_dt", "sls_ship_dt").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("amount")), "order-and-ship-days").filter("sls_order_dt is not null")
+    opened = dated.filter("sls_ship_dt is null or sls_ship_dt > sls_order_dt")
+    changes = (opened.select(F.col("sls_order_dt").alias("day"), "lines", "amount")
+               .unionByName(opened.filter("sls_ship_dt is not null").select(F.col("sls_ship_dt").alias("day"), (-F.col("lines")).alias("lines"), (-F.col("amount")).alias("amount"))))
     calendar = dated.agg(F.min("sls_order_dt").alias("first")).filter(F.col("first") <= last).select(
         F.explode(F.sequence("first", last)).alias("day"), F.lit(0).alias("lines"), F.lit(0).cast("long").alias("amount"))
     days = changes.filter(F.col("day") <= last).unionByName(calendar).groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
