@@ -31,11 +31,16 @@ CHAR_ROWS = 1 << 14
 # Bounds on the training sample: rows of each label, about, and windows of a text, which are spread over all of it.
 SAMPLE_ROWS, SAMPLE_WINDOWS = 2500, 64
 WINDOWS_AT_ONCE = 2048
+# Texts whose windows are numbered and counted together, so that no intermediate array spans the whole sample.
+TEXTS_AT_ONCE = 200
 
 
-def char_features(words: list[str]) -> np.ndarray:
-    """(word, feature) rows of the character table: all runs of three and five characters, word edges included; 0 is none."""
-    longest = max(3, *map(len, words), 3)
+def char_features(words: list[str], longest: int = 3) -> np.ndarray:
+    """(word, feature) rows of the character table: all runs of three and five characters, word edges included; 0 is none.
+
+    There are columns for words of ``longest`` characters, or for the longest of ``words``.
+    """
+    longest = max(longest, *map(len, words), 3)
     codes = np.zeros((len(words), longest + 2), np.uint32)
     codes[:, 1:-1] = np.array(words, f"U{longest}").view(np.uint32).reshape(len(words), longest)
     codes[:, 0] = 1
@@ -79,9 +84,13 @@ class Sample:
         first = np.cumsum(words.value_lengths().to_numpy()) - words.value_lengths().to_numpy()
         size = windows.value_lengths().to_numpy()
         local = windows.flatten().to_numpy()
-        places = np.where(local >= 0, local + np.repeat(first, size), 0)
         known = coded.indices.to_numpy()
-        numbers = np.where(local >= 0, known[places] if len(known) else 0, -1).astype(np.int32)
+        ends, numbers = np.concatenate([[0], np.cumsum(size)]), np.full(len(local), -1, np.int32)
+        for k in range(0, len(rows), TEXTS_AT_ONCE):
+            part = slice(ends[k], ends[min(k + TEXTS_AT_ONCE, len(rows))])
+            filled = local[part] >= 0
+            places = local[part] + np.repeat(first[k:k + TEXTS_AT_ONCE], size[k:k + TEXTS_AT_ONCE])
+            numbers[part][filled] = known[places[filled]]
         return cls(coded.dictionary.to_pylist() or ["-"], numbers.reshape(-1, WINDOW), np.repeat(np.arange(len(rows)), size // WINDOW), rows.column("label").to_numpy())
 
 
@@ -168,9 +177,13 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         words, windows, owner, truth = sample.words, sample.windows, sample.owner, sample.truth
         # In how many texts of each label a word stands.
-        held = np.unique(owner[:, None] * np.int64(len(words) + 1) + windows + 1)
-        text, word = held // (len(words) + 1), held % (len(words) + 1) - 1
-        share = [np.bincount(word[(word >= 0) & (truth[text] == label)], minlength=len(words)) for label in (0, 1)]
+        share = [np.zeros(len(words), np.int64) for _ in (0, 1)]
+        for k in range(0, len(truth), TEXTS_AT_ONCE):
+            part = slice(*np.searchsorted(owner, [k, k + TEXTS_AT_ONCE]))
+            held = np.unique(owner[part, None] * np.int64(len(words) + 1) + windows[part] + 1)
+            text, word = held // (len(words) + 1), held % (len(words) + 1) - 1
+            for label in (0, 1):
+                share[label] += np.bincount(word[(word >= 0) & (truth[text] == label)], minlength=len(words))
         counts = share[0] + share[1]
         vocabulary = {w: i + 1 for i, w in enumerate(sorted(w for w, n in zip(words, counts.tolist()) if n >= 3))}
         p = {f"{part}_{way}": start_weights(rng, *shape) for way in "fb" for part, shape in (("in", (3 * HIDDEN, DEPTH)), ("re", (3 * HIDDEN, HIDDEN)))}
@@ -185,8 +198,12 @@ class ToxicityModel:
         own = np.array([vocabulary.get(w, 0) for w in words], np.int32)
         p["word"][own, 0] = np.where(own > 0, np.clip(odds, -2, 4) / 2, 0)
         model = cls(vocabulary, p)
-        chars = char_features(words)
-        looks = np.where(windows >= 0, np.maximum(odds[windows], 0), 0).max(axis=1)
+        longest = max(3, *map(len, words), 3)
+        chars = np.empty((len(words), 2 * longest - 2), np.int32)
+        for k in range(0, len(words), 4000):
+            chars[k:k + 4000] = char_features(words[k:k + 4000], longest)
+        telling = np.append(np.maximum(odds, 0), np.float32(0))  # an empty place, -1, takes the last
+        looks = np.concatenate([telling[windows[k:k + WINDOWS_AT_ONCE]].max(axis=1) for k in range(0, len(windows), WINDOWS_AT_ONCE)])
         adam = Adam(p, 0.01)
         for turn in range(rounds):
             adam.rate = 0.01 * (1 - turn / rounds)
