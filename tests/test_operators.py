@@ -115,3 +115,26 @@ def test_salted_left_join_equals_plain_join(spark):
     fact = left.select(F.col("k").alias("pk"), "v")
     via_lookup = resolve_dimension_keys(fact, [(right, "pk", "rk", ["attr"], True)], max_broadcast_rows=0)
     assert Counter(map(tuple, via_lookup.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_large_lookup_is_joined_after_small_ones(spark):
+    """Text keys of small lookups are resolved first, so that they don't travel with the rows a large lookup shuffles."""
+    from tidewater.operators.relational import resolve_dimension_keys
+
+    fact = spark.range(60).select(F.when(F.col("id") % 7 > 0, F.col("id") % 20).alias("buyer"), F.concat(F.lit("p"), F.col("id") % 4).alias("item"), "id")
+    buyers = spark.range(15).select(F.col("id").alias("buyer_id"), (F.col("id") + 100).alias("buyer_key"))
+    items = spark.createDataFrame([("P0 ", 1), ("P1", 2), ("p1", 3)], "number string, item_id int")
+    got = resolve_dimension_keys(fact, [(buyers, "buyer", "buyer_id", ["buyer_key"], False), (items, "item", "number", ["item_id"], True)],
+                                 max_broadcast_rows=5, spread_by=("id",))
+    assert got.columns == ["buyer", "item", "id", "buyer_key", "item_id"]
+    want = []
+    for i in range(60):
+        buyer = i % 20 if i % 7 else None
+        key = buyer + 100 if buyer is not None and buyer < 15 else None
+        want += [(i, key, item) for item in {0: [1], 1: [2, 3]}.get(i % 4, [None])]
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got.select("id", "buyer_key", "item_id").collect())
+    plan = got.select("id", "buyer_key", "item_id")._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    shuffled = plan.children().apply(0).output().toString()
+    assert "item_id" in shuffled and "item#" not in shuffled

@@ -9,11 +9,15 @@ the left rows over several tasks (AQE's skew handling covers the remaining joins
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup (in rows) that is broadcast to every task; beyond it the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Share of the rows from which a key counts as hot.
+HOT_SHARE = 0.01
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -42,18 +46,21 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[0] for r in counts.filter(F.col("__n") >= F.lit(share * total)).select(key).collect()]
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = 0.01,
-                     salts: int = 32) -> DataFrame:
+def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = HOT_SHARE,
+                     salts: int = 32, hot: list | None = None, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Left outer equi-join that splits hot keys, and rows without a key, over ``salts`` tasks.
 
     Rows of ``left`` whose key is NULL or carries at least ``share`` of all rows get a salt from a hash of
     the row; the matching rows of ``right`` are repeated once per salt. Every left row still meets
     every right row of its key exactly once, so the result equals the plain left join, while no
     hot key lands in a single task. Keys below the share join unsalted (salt 0).
+
+    ``hot`` gives the hot keys if they are known. ``spread_by`` names the columns that the hash is made from, all by default:
+    columns that are costly to compute and not needed later can be left out.
     """
-    hot = hot_keys(left, left_key, share)
+    hot = hot_keys(left, left_key, share) if hot is None else hot
     is_hot_left = F.col(left_key).isNull() | F.col(left_key).isin(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     l2 = left.withColumn("__salt", F.when(is_hot_left, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     salt_range = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     r2 = right.withColumn("__rsalt", F.explode(salt_range))

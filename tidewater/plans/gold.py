@@ -84,7 +84,8 @@ def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     """
     joined = resolve_dimension_keys(sales, [
         (customers_dim, "sls_cust_id", "customer_id", ["customer_key"], False),
-        (products_dim, "sls_prd_key", "product_number", ["product_id"], True)])
+        (products_dim, "sls_prd_key", "product_number", ["product_id"], True)],
+        spread_by=("sls_ord_num", "sls_prd_key", "sls_quantity"))
     return select_rename(joined, {
         "order_number": "sls_ord_num", "product_id": "product_id", "customer_key": "customer_key",
         "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt", "due_date": "sls_due_dt",
